@@ -89,7 +89,7 @@ def with_matching_periods(filled: DataFrame, periods: PeriodTable) -> DataFrame:
         F.array().cast("array<struct<activeFrom:string,activeUntil:string,fromMs:bigint,untilMs:bigint>>"),
     )
     matches = F.filter(candidates, lambda p: _contains(start, end, p["fromMs"], p["untilMs"]))
-    return joined.drop("_k_userId", "_k_environment", "_periods").withColumn("_matches", matches)
+    return joined.withColumn("_matches", matches).drop("_k_userId", "_k_environment", "_periods")
 
 
 def classify_activities(
@@ -119,15 +119,12 @@ def audit_excluded_activities(
     dropped by test periods gives one row per distinct matching period.
     """
     classified = classify_activities(activities, periods, excluded_types)
-    by_type = classified.where(F.col("reason") == REASON_TYPE).select(
-        *ACTIVITY_COLUMNS,
-        "reason",
-        F.lit(None).cast("string").alias("activeFrom"),
-        F.lit(None).cast("string").alias("activeUntil"),
-    )
-    by_test = (
-        classified.where(F.col("reason") == REASON_TEST)
-        .select(*ACTIVITY_COLUMNS, "reason", F.explode("_matches").alias("_m"))
+    # One pass: a type-dropped row explodes a null array into one row with null
+    # period columns; a test-dropped row explodes into its matching periods.
+    matches = F.when(F.col("reason") == REASON_TEST, F.col("_matches"))
+    return (
+        classified.where(F.col("reason").isNotNull())
+        .select(*ACTIVITY_COLUMNS, "reason", F.explode_outer(matches).alias("_m"))
         .select(
             *ACTIVITY_COLUMNS,
             "reason",
@@ -135,7 +132,6 @@ def audit_excluded_activities(
             F.col("_m.activeUntil").alias("activeUntil"),
         )
     )
-    return by_type.unionByName(by_test)
 
 
 def day_pair_condition(periods: DataFrame) -> Column:
