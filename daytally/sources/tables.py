@@ -48,11 +48,12 @@ def scan_activities(
     if start_ms_until is not None:
         df = df.where(F.col("startTimestamp") < F.lit(start_ms_until))
     if check_required:
-        df = df.select(*[_guarded(c) for c in schemas.ACTIVITY_COLUMNS])
+        df = df.select(*[guarded(c) for c in schemas.ACTIVITY_COLUMNS])
     return df
 
 
-def _guarded(name: str) -> Column:
+def guarded(name: str) -> Column:
+    """An activity column, with the required-field check where it applies."""
     if name in schemas.REQUIRED_ACTIVITY_COLUMNS:
         return required(name, f"activities: required field {name} is null").alias(name)
     return F.col(name)
