@@ -209,18 +209,19 @@ LOOKUP_CTES = """parsed AS (
          coalesce(status BETWEEN 200 AND 299 AND outcome = 'row' AND attempt <= 100, false) AS found
   FROM fields
 ), decided AS (
-  SELECT userId, count(*) AS attemptRows, arg_max(status, attempt) AS lastStatus,
-         count(*) FILTER (WHERE deciding) AS decidingRows,
-         arg_min(attempt, attempt) FILTER (WHERE deciding) AS attempt,
-         arg_min(request_id, attempt) FILTER (WHERE deciding) AS request_id,
-         arg_min(status, attempt) FILTER (WHERE deciding) AS status,
-         arg_min(body, attempt) FILTER (WHERE deciding) AS body,
-         arg_min(found, attempt) FILTER (WHERE deciding) AS found,
-         arg_min(environment, attempt) FILTER (WHERE deciding) AS environment,
-         arg_min(activeFrom, attempt) FILTER (WHERE deciding) AS activeFrom,
-         arg_min(activeUntil, attempt) FILTER (WHERE deciding) AS activeUntil,
-         arg_min(bodyUserId, attempt) FILTER (WHERE deciding) AS bodyUserId
-  FROM judged GROUP BY userId
+  -- arg_min/arg_max skip null values, so whole attempts are picked as structs.
+  SELECT userId, attemptRows, last.status AS lastStatus, decidingRows,
+         d.attempt, d.request_id, d.status, d.body, d.found, d.environment, d.activeFrom,
+         d.activeUntil, d.bodyUserId
+  FROM (
+    SELECT userId, count(*) AS attemptRows,
+           arg_max({'status': status}, attempt) AS last,
+           count(*) FILTER (WHERE deciding) AS decidingRows,
+           arg_min({'attempt': attempt, 'request_id': request_id, 'status': status, 'body': body,
+                    'found': found, 'environment': environment, 'activeFrom': activeFrom,
+                    'activeUntil': activeUntil, 'bodyUserId': bodyUserId}, attempt)
+             FILTER (WHERE deciding) AS d
+  FROM judged GROUP BY userId)
 )"""
 
 LOOKUP_TEST_ENVIRONMENTS_SQL = f"""

@@ -39,6 +39,8 @@ def cluster_by_date(aggregates: DataFrame, files_per_day: int = 1) -> DataFrame:
 
     One writer per day suits daily aggregates; for very large days
     ``files_per_day`` spreads a day over that many tasks (and files).
+    Adaptive execution merges buckets that are small, so only days that are
+    actually large end up split.
     """
     if files_per_day <= 1:
         return aggregates.repartition("date")
