@@ -71,6 +71,60 @@ def classify_day_pairs(
     return joined.withColumn("reason", reason).drop("_k_userId", "_k_environment", "_periods")
 
 
+def test_period_impact(
+    activities: DataFrame, periods: PeriodTable, excluded_types: Iterable[str] = ()
+) -> DataFrame:
+    """Rows and run time each distinct test period removes from the job's result.
+
+    Rows dropped for their type are not counted; a row touching two periods
+    counts for each.  Periods that remove nothing are listed with zeros, which
+    points at periods whose environment the user never used in that time.
+    """
+    excluded = sorted(set(excluded_types))
+    typed = exclude_activity_types(activities, excluded)
+    reduced = reduce_by_day_pair(fill_activities(typed))
+    keyed = periods.by_key()
+    joined = reduced.join(
+        keyed,
+        (F.col("userId") == keyed["_k_userId"]) & (F.col("environment") == keyed["_k_environment"]),
+        "inner",
+    )
+    start = F.col("_startDay") * F.lit(DAY_MS)
+    end = F.col("_endDay") * F.lit(DAY_MS)
+    matches = F.filter(
+        "_periods",
+        lambda p: start.between(p["fromMs"], p["untilMs"]) | end.between(p["fromMs"], p["untilMs"]),
+    )
+    removed = (
+        joined.select("userId", "environment", "rows", "runTimeMs", F.explode(matches).alias("_p"))
+        .groupBy("userId", "environment", F.col("_p.activeFrom").alias("activeFrom"),
+                 F.col("_p.activeUntil").alias("activeUntil"))
+        .agg(F.sum("rows").alias("rows"), F.sum("runTimeMs").alias("runTimeMs"))
+    )
+    every = periods.bounds.select("userId", "environment", "activeFrom", "activeUntil")
+    return every.join(removed, ["userId", "environment", "activeFrom", "activeUntil"], "left").select(
+        "userId",
+        "environment",
+        "activeFrom",
+        "activeUntil",
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("runTimeMs", F.lit(0)).alias("runTimeMs"),
+    )
+
+
+def unmatched_test_environments(activities: DataFrame, test_environments: DataFrame) -> DataFrame:
+    """Snapshot rows whose user never had activity in the named environment.
+
+    Such a row can never exclude anything; it often means a wrong environment
+    id.  Activities are reduced to their distinct (userId, environment) pairs
+    before the anti join, so a user with many rows adds one row per environment.
+    """
+    pairs = activities.select("userId", "environment").distinct()
+    return test_environments.select("userId", "environment", "activeFrom", "activeUntil").distinct().join(
+        pairs, ["userId", "environment"], "left_anti"
+    )
+
+
 def excluded_runtime_by_reason(
     activities: DataFrame, periods: PeriodTable, excluded_types: Iterable[str] = ()
 ) -> DataFrame:

@@ -91,6 +91,22 @@ def approx_duration_quantiles(
     )
 
 
+def test_period_impact(
+    spark: SparkSession, tables_dir: str, excluded_types: Iterable[str] = STANDARD_EXCLUDED_TYPES
+) -> DataFrame:
+    """Rows and run time each test period removes from the job's result (zeros included)."""
+    return reports.test_period_impact(
+        tables.activities_table(spark, tables_dir), _periods(spark, tables_dir), excluded_types
+    )
+
+
+def unmatched_test_environments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-environment rows naming an environment the user has no activity in."""
+    return reports.unmatched_test_environments(
+        tables.activities_table(spark, tables_dir), tables.test_environments_table(spark, tables_dir)
+    )
+
+
 EXCLUDE_TEST_ACTIVITY_SQL = f"""
 WITH {FILLED}, {PERIODS}
 SELECT * FROM filled a WHERE NOT {IN_TEST}"""
@@ -145,3 +161,16 @@ DAILY_USER_ENVIRONMENT_RUNTIME_SQL = with_daily(
        count(DISTINCT activityType) AS types
 FROM daily GROUP BY ALL"""
 )
+
+TEST_PERIOD_IMPACT_SQL = f"""
+WITH {FILLED}, {PERIODS}, {CLASSIFIED}
+SELECT p.userId, p.environment, p.activeFrom, p.activeUntil, count(a.userId) AS rows,
+       CAST(coalesce(sum(a.endTimestamp - a.startTimestamp), 0) AS BIGINT) AS runTimeMs
+FROM periods p LEFT JOIN classified a
+  ON a.reason = 'test_environment' AND p.userId = a.userId AND p.environment = a.environment
+ AND (a.startTimestamp BETWEEN p.fromMs AND p.untilMs OR a.endTimestamp BETWEEN p.fromMs AND p.untilMs)
+GROUP BY ALL"""
+
+UNMATCHED_TEST_ENVIRONMENTS_SQL = """
+SELECT DISTINCT userId, environment, activeFrom, activeUntil FROM test_environments t
+WHERE NOT EXISTS (SELECT 1 FROM activities a WHERE a.userId = t.userId AND a.environment = t.environment)"""

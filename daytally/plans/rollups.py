@@ -16,7 +16,7 @@ from daytally.operators.normalize import fill_activities
 from daytally.plans.daily import daily_activity_result
 from daytally.plans.statements import DAILY_CTES, FILLED, day_text
 from daytally.schemas import DAILY_KEY
-from daytally.session import work_path
+from daytally.session import materialize, work_path
 from daytally.sinks import daily as sink
 from daytally.sinks.maintenance import upsert_days
 from daytally.sources import tables
@@ -62,21 +62,35 @@ def merge_daily_runtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_tables(tables.activity_rollups_table(spark, tables_dir), fresh)
 
 
+def stored_totals(rollups: DataFrame) -> DataFrame:
+    """Stored aggregates summed per key after dropping exact copies.
+
+    Within one key, distinct rows differ only in their run time, so the sum
+    over distinct rows is ``sum(DISTINCT runTimeMs)``: one exchange on the key
+    instead of a ``distinct()`` followed by a second grouping.
+    """
+    return rollups.groupBy(*DAILY_KEY).agg(F.sum_distinct("runTimeMs").alias("oldRunTimeMs"))
+
+
 def rollup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose stored total differs from a fresh run, on dates both sides cover.
 
-    Stored rows are made distinct first (exact copies are rerun artefacts) and
-    then summed per key.
+    The fresh result is written once to the shared folder because it is read
+    twice: for its keys and for its set of dates.
     """
-    old = (
+    old = stored_totals(tables.activity_rollups_table(spark, tables_dir))
+    new = materialize(
+        spark,
+        daily_activity_result(spark, tables_dir).withColumnRenamed("runTimeMs", "newRunTimeMs"),
+        "fresh-daily-activity",
+    )
+    # One row per calendar day: small by construction, so it is broadcast.
+    common_dates = (
         tables.activity_rollups_table(spark, tables_dir)
+        .select("date")
         .distinct()
-        .groupBy(*DAILY_KEY)
-        .agg(F.sum("runTimeMs").alias("oldRunTimeMs"))
+        .join(new.select("date").distinct(), "date")
     )
-    new = daily_activity_result(spark, tables_dir).withColumnRenamed("runTimeMs", "newRunTimeMs")
-    # One row per calendar day: small by construction, so it is broadcast.
-    common_dates = old.select("date").distinct().join(new.select("date").distinct(), "date")
     differing = old.join(new, list(DAILY_KEY), "full_outer").where(
         ~F.col("oldRunTimeMs").eqNullSafe(F.col("newRunTimeMs"))
     )

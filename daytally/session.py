@@ -55,3 +55,15 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "daytally", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage of a result that is read more than once: later actions and
+    retried tasks read the written files instead of recomputing the plan, and
+    the files survive the loss of any executor.
+    """
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
