@@ -2,7 +2,7 @@ from daytally.functions import time as t
 from daytally.sinks.daily import date_partition_columns
 
 
-def test_reference_vectors(spark):
+def test_known_day_boundaries(spark):
     row = spark.createDataFrame([("2023-10-26", 1680120000000)], "d string, s long").select(
         t.date_start_ms(t.strict_date("d")).alias("from_ms"),
         t.date_end_ms(t.strict_date("d")).alias("until_ms"),
