@@ -17,7 +17,7 @@ from daytally.plans.daily import daily_activity_result
 from daytally.plans.statements import FILLED, IN_TEST, PERIODS, day_text
 from daytally.schemas import DAILY_AGGREGATE_COLUMNS, DAILY_AGGREGATE_FOLDER
 from daytally.session import work_path
-from daytally.sinks.daily import date_partition_columns
+from daytally.sinks.daily import cluster_by_date, date_partition_columns
 from daytally.sources import tables
 
 # Departments are job settings, one row each; more than this is a broken setting.
@@ -39,7 +39,8 @@ def department_daily(daily: DataFrame, settings: DataFrame) -> DataFrame:
 
     The department names are settings (bounded by ``MAX_DEPARTMENTS``), so they
     are read on the driver and attached with ``explode``; the excluded pairs
-    are a small settings table and are broadcast into an anti join.
+    are a small settings table and are broadcast into an anti join.  Both steps
+    are narrow, so they keep whatever partitioning ``daily`` has.
     """
     names = [r["department"] for r in settings.select("department").distinct().limit(MAX_DEPARTMENTS + 1).collect()]
     if len(names) > MAX_DEPARTMENTS:
@@ -55,9 +56,15 @@ def department_daily(daily: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def write_department_outputs(rows: DataFrame, path: str) -> None:
-    """Write each department's rows to ``department=<name>/year=/month=/day=`` folders."""
-    out = date_partition_columns(rows).repartition("department", "date")
+def write_department_outputs(daily: DataFrame, settings: DataFrame, path: str) -> None:
+    """Write each department's rows to ``department=<name>/year=/month=/day=`` folders.
+
+    The daily rows are clustered by date *before* the departments are attached,
+    so the shuffle moves each row once rather than once per department, and
+    every (department, day) folder still gets a single file.
+    """
+    rows = department_daily(cluster_by_date(daily), settings)
+    out = date_partition_columns(rows)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -82,9 +89,8 @@ def department_exclusion_sets(spark: SparkSession, tables_dir: str) -> DataFrame
 def department_daily_runtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily job for every department, write each to its own folder, read back."""
     daily = daily_activity_result(spark, tables_dir, excluded_types=())
-    rows = department_daily(daily, tables.type_exclusions_table(spark, tables_dir))
     out = work_path(spark, "department-daily")
-    write_department_outputs(rows, out)
+    write_department_outputs(daily, tables.type_exclusions_table(spark, tables_dir), out)
     return read_department_outputs(spark, out)
 
 

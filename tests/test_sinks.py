@@ -128,3 +128,23 @@ def test_upsert_replaces_whole_days_and_is_idempotent(spark, scratch):
     maintenance.upsert_days(spark, folder, new)
     twice = sorted(tuple(r) for r in sink.read_daily_folder(spark, folder).collect())
     assert once == twice == sorted(old[:2] + [("2024-03-02", "w", "e", "t", 3)])
+
+
+def test_department_outputs_one_file_per_department_and_day(spark, scratch):
+    from daytally.plans.departments import read_department_outputs, write_department_outputs
+    from daytally.schemas import TYPE_EXCLUSION
+
+    rows = [("2024-03-%02d" % (i % 6 + 1), f"u{i % 13}", "e", t, i)
+            for i, t in enumerate(["IDLE", "ACTIVE", "SPECIAL"] * 40)]
+    settings = spark.createDataFrame([("a", "IDLE"), ("b", None), ("c", "ACTIVE,SPECIAL,")], TYPE_EXCLUSION)
+    out = os.path.join(scratch, "departments")
+    write_department_outputs(aggregates(spark, rows), settings, out)
+    counts = {}
+    for f in maintenance.list_data_files(spark, out):
+        folder = "/".join(p for p in f.split("/") if p.startswith(("department=", "year=", "month=", "day=")))
+        counts[folder] = counts.get(folder, 0) + 1
+    assert set(counts.values()) == {1} and len(counts) == 3 * 6
+    back = read_department_outputs(spark, out)
+    assert back.where("department = 'a'").count() == 80
+    assert back.where("department = 'b'").count() == 120
+    assert back.where("department = 'c'").count() == 40
