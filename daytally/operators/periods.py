@@ -96,6 +96,17 @@ class PeriodTable:
     rows: int
     broadcast: bool
 
+    def stored(self, spark) -> "PeriodTable":
+        """The same periods written once under the shared folder and read back.
+
+        A streaming job joins the periods in every micro-batch; reading the
+        stored table avoids re-reading and de-duplicating the raw dimension
+        each time, and keeps the periods fixed for the life of the stream.
+        """
+        from daytally.session import materialize
+
+        return PeriodTable(materialize(spark, self.bounds, "test-periods"), self.rows, self.broadcast)
+
     def join_side(self) -> DataFrame:
         """The four columns the exclusion needs, renamed so they cannot clash."""
         side = self.bounds.select(

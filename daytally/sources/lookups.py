@@ -241,3 +241,16 @@ def fetch_lookups(
             yield out
 
     return distinct_users.mapInPandas(call_all, schema=schemas.ENV_LOOKUP)
+
+
+def fetch_and_store_lookups(
+    spark, users: DataFrame, transport: Transport, path: str, **kwargs
+) -> DataFrame:
+    """Call the service once per distinct user, write every attempt to ``path``, read it back.
+
+    The written table is what later steps use, so no further Spark action (and
+    no retried task of a later stage) calls the service again.  If the write
+    itself fails, nothing is committed and the call can simply be repeated.
+    """
+    fetch_lookups(users, transport, **kwargs).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.ENV_LOOKUP).parquet(path)

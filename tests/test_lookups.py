@@ -125,3 +125,22 @@ def test_fetch_gives_up_after_the_attempt_limit(spark):
     assert [r["attempt"] for r in rows] == [1, 2, 3]
     with pytest.raises(Exception, match="down"):
         lookups.resolve_lookups(spark.createDataFrame(rows, ENV_LOOKUP)).collect()
+
+
+def test_stored_lookups_are_not_fetched_again(spark, scratch):
+    calls = f"{scratch}/calls"
+
+    def transport(user_id):
+        import os
+
+        os.makedirs(calls, exist_ok=True)
+        open(os.path.join(calls, f"{user_id}-{os.getpid()}-{os.urandom(4).hex()}"), "w").close()
+        return 404, None
+
+    users = spark.createDataFrame([(u,) for u in ["a", "b", "a"]], "userId string")
+    stored = lookups.fetch_and_store_lookups(spark, users, transport, f"{scratch}/attempts", sleep=lambda s: None)
+    for _ in range(3):
+        assert stored.count() == 2
+    import os
+
+    assert sorted(name.split("-")[0] for name in os.listdir(calls)) == ["a", "b"]
