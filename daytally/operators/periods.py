@@ -56,21 +56,26 @@ def period_end_ms(test_environments: DataFrame) -> DataFrame:
     )
 
 
-def test_period_bounds(test_environments: DataFrame) -> DataFrame:
-    """Distinct periods with inclusive ``fromMs`` and ``untilMs`` bounds.
+def with_period_bounds(test_environments: DataFrame) -> DataFrame:
+    """Each period row with inclusive ``fromMs`` and ``untilMs`` bounds, repeats kept.
 
     Reversed periods are kept (``untilMs < fromMs``); they contain no instant and
     so exclude nothing.  A missing or malformed date fails the job.
     """
     bad = bad_date("activeFrom") | bad_date("activeUntil")
     msg = _bad_period_message()
-    return test_environments.select(*PERIOD_COLUMNS).distinct().select(
+    return test_environments.select(
         *PERIOD_COLUMNS,
         fail_when(bad, msg, date_start_ms(strict_date("activeFrom"))).alias("fromMs"),
         fail_when(bad, msg, date_end_ms(strict_date("activeUntil"))).alias("untilMs"),
     )
 
 
+def test_period_bounds(test_environments: DataFrame) -> DataFrame:
+    """Distinct periods with inclusive ``fromMs`` and ``untilMs`` bounds."""
+    return with_period_bounds(test_environments.select(*PERIOD_COLUMNS).distinct())
+
+
 def invalid_test_periods(test_environments: DataFrame) -> DataFrame:
     """Rows that would fail the job (``bad_date``) or whose period is empty (``reversed``)."""
     bad = bad_date("activeFrom") | bad_date("activeUntil")
@@ -86,16 +91,22 @@ def invalid_test_periods(test_environments: DataFrame) -> DataFrame:
 class PeriodTable:
     """Validated test periods, ready to be joined to activities.
 
-    ``bounds`` holds one row per distinct period.  ``rows`` is the number of
-    rows in the raw dimension, an upper bound of the distinct periods, measured
-    before the join; ``broadcast`` says whether that bound is small enough to
-    ship the periods to every task instead of shuffling the activities.
+    ``rows_with_bounds`` holds every row of the dimension with its millisecond
+    bounds; repeated periods cannot change an anti join or a set of periods, so
+    the joins use it as it is.  ``bounds`` has one row per distinct period, for
+    reports that list periods.  ``rows`` is the number of rows in the dimension,
+    measured before the join; ``broadcast`` says whether that is small enough
+    to ship the periods to every task instead of shuffling the activities.
     """
 
-    bounds: DataFrame
+    rows_with_bounds: DataFrame
     rows: int
     broadcast: bool
 
+    @property
+    def bounds(self) -> DataFrame:
+        return self.rows_with_bounds.distinct()
+
     def stored(self, spark) -> "PeriodTable":
         """The same periods written once under the shared folder and read back.
 
@@ -109,7 +120,7 @@ class PeriodTable:
 
     def join_side(self) -> DataFrame:
         """The four columns the exclusion needs, renamed so they cannot clash."""
-        side = self.bounds.select(
+        side = self.rows_with_bounds.select(
             F.col("userId").alias("_p_userId"),
             F.col("environment").alias("_p_environment"),
             F.col("fromMs").alias("_p_fromMs"),
@@ -123,7 +134,7 @@ class PeriodTable:
         The array is bounded by the periods of one user and environment, which
         the dimension keeps small; joining it gives exactly one row per activity.
         """
-        grouped = self.bounds.groupBy("userId", "environment").agg(
+        grouped = self.rows_with_bounds.groupBy("userId", "environment").agg(
             F.collect_set(F.struct("activeFrom", "activeUntil", "fromMs", "untilMs")).alias(
                 "_periods"
             )
@@ -154,13 +165,5 @@ def prepare_test_periods(
     if stats["problem"] is not None:
         raise ValueError(stats["problem"])
     rows = int(stats["rows"])
-    return PeriodTable(test_period_bounds(dims), rows, rows <= broadcast_max_rows)
-
+    return PeriodTable(with_period_bounds(dims), rows, rows <= broadcast_max_rows)
 
-def periods_from_bounds(
-    bounds: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
-) -> PeriodTable:
-    """Wrap an already validated bounds table (userId, environment, activeFrom,
-    activeUntil, fromMs, untilMs), measuring its size for the join strategy."""
-    rows = bounds.count()
-    return PeriodTable(bounds, rows, rows <= broadcast_max_rows)

@@ -43,7 +43,8 @@ def test_daily_job_plan(spark, data_root):
     assert not any(n in plan for n in PYTHON_NODES + PAIR_NODES)
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert "PushedFilters: [Or(IsNull(activityType),Not(EqualTo(activityType,IDLE)))]" in plan
-    assert plan.count("Exchange hashpartitioning") == 1 + plan.count("Exchange hashpartitioning(userId")
+    # One shuffle: the sum.  The period side is broadcast without a shuffle of its own.
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_range_reaches_the_scan(spark, data_root):
