@@ -67,3 +67,6 @@ def test_daily_activity_matches_brute_force(spark, data, dims, excluded, broadca
     table = periods(spark, dim_rows, broadcast_max_rows=1000 if broadcast else 0)
     got = sorted(tuple(r) for r in daily_activity(activities(spark, acts), table, excluded).collect())
     assert got == brute_force(acts, dims, set(excluded))
+    # Arrival order does not matter.
+    backwards = sorted(tuple(r) for r in daily_activity(activities(spark, acts[::-1]), table, excluded).collect())
+    assert backwards == got
