@@ -72,3 +72,34 @@ def test_rerun_and_stopped_run(spark, scratch):
     assert sorted(tuple(r) for r in read_daily_folder(spark, out).collect()) == once
     daily.run_daily_activity_job(spark, acts, table, out)
     assert sorted(tuple(r) for r in read_daily_folder(spark, out).collect()) == once
+
+
+def test_intake_validation_reasons_and_quarantine(spark):
+    from daytally.operators import quality
+    from daytally.plans.activities import intake_accepted_rows
+
+    day = 86_400_000
+    rows = [
+        (None, "u", "ACTIVE", 0, 1),                      # missing environment
+        ("e", None, "Active", 0, None),                   # missing user and unknown spelling
+        ("e", "u", "IDLE", 5, 4),                         # ends before it starts
+        ("e", "u", "", day - 1, day),                     # empty type, crosses midnight
+        ("e", "u", "UNKNOWN", None, 3),                   # missing start
+        ("e", "u", "SPECIAL", 10, 20),                    # fine
+        ("e", "u", "SPECIAL", 10, 20),                    # fine, repeated
+    ]
+    raw = spark.createDataFrame(rows, ACTIVITY)
+    problems = sorted((r["environment"], r["userId"], r["activityType"], r["reason"])
+                      for r in quality.intake_problems(raw).collect())
+    assert problems == sorted([
+        (None, "u", "ACTIVE", "missing_required"),
+        ("e", None, "Active", "missing_required"),
+        ("e", None, "Active", "unknown_type"),
+        ("e", "u", "IDLE", "end_before_start"),
+        ("e", "u", "", "unknown_type"),
+        ("e", "u", "", "crosses_day"),
+        ("e", "u", "UNKNOWN", "missing_required"),
+        ("e", "u", "UNKNOWN", "unknown_type"),
+    ])
+    accepted = intake_accepted_rows(raw)
+    assert accepted.count() == 4
