@@ -89,8 +89,8 @@ def test_intake_validation_reasons_and_quarantine(spark):
         ("e", "u", "SPECIAL", 10, 20),                    # fine, repeated
     ]
     raw = spark.createDataFrame(rows, ACTIVITY)
-    problems = sorted((r["environment"], r["userId"], r["activityType"], r["reason"])
-                      for r in quality.intake_problems(raw).collect())
+    problems = sorted(((r["environment"], r["userId"], r["activityType"], r["reason"])
+                       for r in quality.intake_problems(raw).collect()), key=repr)
     assert problems == sorted([
         (None, "u", "ACTIVE", "missing_required"),
         ("e", None, "Active", "missing_required"),
@@ -100,6 +100,6 @@ def test_intake_validation_reasons_and_quarantine(spark):
         ("e", "u", "", "crosses_day"),
         ("e", "u", "UNKNOWN", "missing_required"),
         ("e", "u", "UNKNOWN", "unknown_type"),
-    ])
+    ], key=repr)
     accepted = intake_accepted_rows(raw)
     assert accepted.count() == 4
