@@ -32,17 +32,21 @@ def daily_activity_frame(
     excluded_types: Iterable[str] = (),
     from_date: str | None = None,
     until_date: str | None = None,
+    start_day_folders: bool = False,
 ) -> DataFrame:
     """The job's result as a lazy DataFrame.
 
     ``from_date``/``until_date`` (inclusive ``yyyy-MM-dd``, either optional)
     restrict the job to activities starting on those UTC days; the bound is a
     range on the stored ``startTimestamp``, which the Parquet reader uses to
-    skip row groups.
+    skip row groups.  With ``start_day_folders`` (input in ``year=/month=/day=``
+    folders by start day) whole folders outside the range are skipped too.
     """
     lo = parse_day_parameter(from_date, "from_date")
     hi = parse_day_parameter(until_date, "until_date")
-    activities = tables.scan_activities_for_days(spark, activities_path, lo, hi)
+    activities = tables.scan_activities_for_days(
+        spark, activities_path, lo, hi, start_day_folders=start_day_folders
+    )
     return daily_activity(activities, periods, excluded_types)
 
 
@@ -57,6 +61,7 @@ def run_daily_activity_job(
     until_date: str | None = None,
     files_per_day: int = 1,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    start_day_folders: bool = False,
 ) -> None:
     """Run the job and write its days to ``output_path`` (dynamic overwrite).
 
@@ -75,6 +80,7 @@ def run_daily_activity_job(
         excluded_types=excluded_types,
         from_date=from_date,
         until_date=until_date,
+        start_day_folders=start_day_folders,
     )
     write_daily_partitioned(result, output_path, files_per_day=files_per_day)
 

@@ -28,6 +28,7 @@ def scan_activities(
     start_ms_until: int | None = None,
     recursive: bool = True,
     check_required: bool = True,
+    start_day_folders: bool = False,
 ) -> DataFrame:
     """Read activity files with the fixed five-column schema.
 
@@ -38,11 +39,19 @@ def scan_activities(
     on ``startTimestamp`` is applied to the raw column, before the guards, so
     that it reaches the Parquet reader as a pushed filter and row groups outside
     the range are skipped.
+
+    ``start_day_folders=True`` declares that the input is laid out in
+    ``year=/month=/day=`` folders by the UTC day of each activity's *start*.
+    The range then also becomes a partition filter, so folders outside it are
+    never listed or opened.  Do not set it for folders keyed by arrival day:
+    late rows would sit under the wrong day.
     """
     reader = spark.read.schema(schemas.ACTIVITY)
-    if recursive:
+    if recursive and not start_day_folders:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.parquet(path)
+    if start_day_folders:
+        df = _prune_day_folders(df, start_ms_from, start_ms_until).select(*schemas.ACTIVITY_COLUMNS)
     if start_ms_from is not None:
         df = df.where(F.col("startTimestamp") >= F.lit(start_ms_from))
     if start_ms_until is not None:
@@ -52,6 +61,16 @@ def scan_activities(
     return df
 
 
+def _prune_day_folders(df: DataFrame, start_ms_from: int | None, start_ms_until: int | None) -> DataFrame:
+    folder_day = F.make_date("year", "month", "day")
+    if start_ms_from is not None:
+        df = df.where(folder_day >= F.date_from_unix_date(F.lit(start_ms_from // DAY_MS)))
+    if start_ms_until is not None:
+        last_ms = start_ms_until - 1
+        df = df.where(folder_day <= F.date_from_unix_date(F.lit(last_ms // DAY_MS)))
+    return df
+
+
 def guarded(name: str) -> Column:
     """An activity column, with the required-field check where it applies."""
     if name in schemas.REQUIRED_ACTIVITY_COLUMNS:

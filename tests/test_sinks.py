@@ -152,3 +152,20 @@ def test_department_outputs_one_file_per_department_and_day(spark, scratch):
     assert back.where("department = 'a'").count() == 80
     assert back.where("department = 'b'").count() == 120
     assert back.where("department = 'c'").count() == 40
+
+
+def test_compaction_only_touches_days_with_several_files(spark, scratch):
+    folder = os.path.join(scratch, "rollups")
+    big = [("2024-03-01", f"u{i}", "e", "t", i) for i in range(30)]
+    small = [("2024-03-02", "v", "e", "t", 1)]
+    sink.write_daily_partitioned(aggregates(spark, big + small), folder, max_records_per_file=7)
+    before = set(maintenance.list_data_files(spark, folder))
+    untouched = {f for f in before if "day=02" in f}
+    assert maintenance.day_file_counts(spark, folder) == {"2024-03-01": 5, "2024-03-02": 1}
+    maintenance.compact_daily_folder(spark, folder)
+    after = set(maintenance.list_data_files(spark, folder))
+    assert untouched <= after
+    assert maintenance.day_file_counts(spark, folder) == {"2024-03-01": 1, "2024-03-02": 1}
+    assert sorted(tuple(r) for r in sink.read_daily_folder(spark, folder).collect()) == sorted(big + small)
+    maintenance.compact_daily_folder(spark, folder)
+    assert set(maintenance.list_data_files(spark, folder)) == after

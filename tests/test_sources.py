@@ -103,3 +103,23 @@ def test_intake_validation_reasons_and_quarantine(spark):
     ], key=repr)
     accepted = intake_accepted_rows(raw)
     assert accepted.count() == 4
+
+
+def test_start_day_folders_are_pruned(spark, scratch):
+    from daytally.functions.time import utc_date_text
+    from daytally.sinks.daily import date_partition_columns
+
+    root = os.path.join(scratch, "acts")
+    rows = [("e", f"u{i}", "ACTIVE", ms("2024-03-%02d 10:00:00.000" % (i % 20 + 1)), None) for i in range(60)]
+    df = spark.createDataFrame(rows, ACTIVITY)
+    laid_out = date_partition_columns(df.withColumn("date", utc_date_text("startTimestamp"))).drop("date")
+    laid_out.write.partitionBy("year", "month", "day").parquet(root)
+    table = periods(spark, [])
+    pruned = daily.daily_activity_frame(spark, root, table, from_date="2024-03-05", until_date="2024-03-07",
+                                        start_day_folders=True)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "make_date" in plan
+    flat = daily.daily_activity_frame(spark, root, table, from_date="2024-03-05", until_date="2024-03-07")
+    got = sorted(tuple(r) for r in pruned.collect())
+    assert got == sorted(tuple(r) for r in flat.collect())
+    assert {r[0] for r in got} == {"2024-03-05", "2024-03-06", "2024-03-07"}
