@@ -59,7 +59,7 @@ def run_daily_activity_job(
     excluded_types: Iterable[str] = (),
     from_date: str | None = None,
     until_date: str | None = None,
-    files_per_day: int = 1,
+    files_per_day: int | None = None,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     start_day_folders: bool = False,
 ) -> None:

@@ -17,7 +17,7 @@ from daytally.plans.daily import daily_activity_result
 from daytally.plans.statements import FILLED, IN_TEST, PERIODS, day_text
 from daytally.schemas import DAILY_AGGREGATE_COLUMNS, DAILY_AGGREGATE_FOLDER
 from daytally.session import work_path
-from daytally.sinks.daily import cluster_by_date, date_partition_columns
+from daytally.sinks.daily import balance_by_date, date_partition_columns
 from daytally.sources import tables
 
 # Departments are job settings, one row each; more than this is a broken setting.
@@ -59,11 +59,12 @@ def department_daily(daily: DataFrame, settings: DataFrame) -> DataFrame:
 def write_department_outputs(daily: DataFrame, settings: DataFrame, path: str) -> None:
     """Write each department's rows to ``department=<name>/year=/month=/day=`` folders.
 
-    The daily rows are clustered by date *before* the departments are attached,
+    The daily rows are balanced by date *before* the departments are attached,
     so the shuffle moves each row once rather than once per department, and
-    every (department, day) folder still gets a single file.
+    every (department, day) folder gets a single file unless the day is larger
+    than the advisory partition size.
     """
-    rows = department_daily(cluster_by_date(daily), settings)
+    rows = department_daily(balance_by_date(daily), settings)
     out = date_partition_columns(rows)
     (
         out.write.mode("overwrite")

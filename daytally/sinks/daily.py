@@ -6,6 +6,13 @@ and are read back as strings, so ``month=03`` stays ``"03"``.  Overwrite is
 dynamic: a write replaces only the day folders it produces and leaves every
 other day alone; each write is one Spark job whose files become visible only
 when the job commits, so a stopped run leaves no half-written day behind.
+
+By default each day is written by one task, as one file, unless the day's
+rows exceed the advisory partition size
+(``spark.sql.adaptive.advisoryPartitionSizeInBytes``): such a day is split by
+adaptive execution over several tasks and files, so a day holding a large
+share of all rows never funnels through a single writer.  ``files_per_day=1``
+forces exactly one file per day whatever its size.
 """
 
 from __future__ import annotations
@@ -47,22 +54,34 @@ def cluster_by_date(aggregates: DataFrame, files_per_day: int = 1) -> DataFrame:
     return aggregates.repartition("date", _spread(files_per_day).alias("_bucket"))
 
 
+def balance_by_date(aggregates: DataFrame) -> DataFrame:
+    """Rows of a day together in one task, unless the day is too large for one.
+
+    The ``rebalance`` hint hash-partitions by date; adaptive execution merges
+    small partitions and splits partitions above the advisory size.  Without
+    adaptive execution it is a plain repartition by date.
+    """
+    return aggregates.hint("rebalance", "date")
+
+
 def write_daily_partitioned(
     aggregates: DataFrame,
     path: str,
     *,
     mode: str = "overwrite",
-    files_per_day: int = 1,
+    files_per_day: int | None = None,
     max_records_per_file: int | None = None,
 ) -> None:
     """Write daily aggregates under ``year=/month=/day=`` folders with Snappy compression.
 
     ``mode="overwrite"`` replaces only the days present in ``aggregates``;
-    ``mode="append"`` adds files.  ``max_records_per_file`` caps each file's
-    rows, splitting a day into several files when needed.
+    ``mode="append"`` adds files.  ``files_per_day`` None (default) writes one
+    file per day unless a day is larger than the advisory partition size; an
+    integer spreads each day over exactly that many buckets (1: one file per
+    day, always).  ``max_records_per_file`` caps each file's rows.
     """
     out = date_partition_columns(aggregates.select(*DAILY_AGGREGATE_COLUMNS))
-    out = cluster_by_date(out, files_per_day)
+    out = balance_by_date(out) if files_per_day is None else cluster_by_date(out, files_per_day)
     writer = (
         out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

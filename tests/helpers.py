@@ -1,5 +1,6 @@
 """Small builders shared by the tests."""
 
+import contextlib
 import datetime
 
 from daytally.operators.periods import prepare_test_periods
@@ -22,3 +23,18 @@ def periods(spark, rows, **kwargs):
 
 def sorted_rows(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+@contextlib.contextmanager
+def conf(spark, **values):
+    old = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

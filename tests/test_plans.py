@@ -1,7 +1,5 @@
 """The physical plans have the shape the jobs are designed for."""
 
-import contextlib
-
 from pyspark.sql import functions as F
 
 from daytally.operators import exclusions
@@ -10,7 +8,7 @@ from daytally.operators.normalize import fill_activities
 from daytally.plans import daily
 from daytally.schemas import TEST_ENVIRONMENT
 from daytally.sources import tables
-from tests.helpers import periods
+from tests.helpers import conf, periods
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIR_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -20,21 +18,6 @@ def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextlib.contextmanager
-def conf(spark, **values):
-    old = {k: spark.conf.get(k, None) for k in values}
-    for k, v in values.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def test_daily_job_plan(spark, data_root):
     folder = f"{data_root}/sf0.001"
     table = periods(spark, [])

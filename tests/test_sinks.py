@@ -169,3 +169,20 @@ def test_compaction_only_touches_days_with_several_files(spark, scratch):
     assert sorted(tuple(r) for r in sink.read_daily_folder(spark, folder).collect()) == sorted(big + small)
     maintenance.compact_daily_folder(spark, folder)
     assert set(maintenance.list_data_files(spark, folder)) == after
+
+
+def test_a_hot_day_is_split_only_when_it_is_large(spark, scratch):
+    from tests.helpers import conf
+
+    rows = [("2024-03-01" if i % 3 == 0 else "2024-03-%02d" % (i % 20 + 2), f"u{i}", "e", "t", i)
+            for i in range(30_000)]
+    df = aggregates(spark, rows)
+    with conf(spark, **{"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB"}):
+        adaptive = os.path.join(scratch, "adaptive")
+        sink.write_daily_partitioned(df, adaptive)
+        strict = os.path.join(scratch, "strict")
+        sink.write_daily_partitioned(df, strict, files_per_day=1)
+    assert maintenance.day_file_counts(spark, adaptive)["2024-03-01"] > 1
+    assert set(maintenance.day_file_counts(spark, strict).values()) == {1}
+    for folder in (adaptive, strict):
+        assert sorted(tuple(r) for r in sink.read_daily_folder(spark, folder).collect()) == sorted(rows)
