@@ -123,3 +123,21 @@ def test_start_day_folders_are_pruned(spark, scratch):
     got = sorted(tuple(r) for r in pruned.collect())
     assert got == sorted(tuple(r) for r in flat.collect())
     assert {r[0] for r in got} == {"2024-03-05", "2024-03-06", "2024-03-07"}
+
+
+def test_consecutive_ranges_unite_to_one_run(spark, scratch):
+    acts = os.path.join(scratch, "acts")
+    rows = [("e", f"u{i % 7}", "ACTIVE", ms("2024-03-%02d 23:00:00.000" % (i % 12 + 1)), ms("2024-03-%02d 23:00:00.000" % (i % 12 + 1)) + 7_200_000)
+            for i in range(80)]
+    spark.createDataFrame(rows, ACTIVITY).write.parquet(acts)
+    table = periods(spark, [("u1", "e", "2024-03-04", "2024-03-05")])
+    pieces = os.path.join(scratch, "pieces")
+    for lo, hi in [(None, "2024-03-03"), ("2024-03-04", "2024-03-08"), ("2024-03-09", None)]:
+        daily.run_daily_activity_job(spark, acts, table, pieces, from_date=lo, until_date=hi)
+    whole = os.path.join(scratch, "whole")
+    daily.run_daily_activity_job(spark, acts, table, whole)
+    got = sorted(tuple(r) for r in read_daily_folder(spark, pieces).collect())
+    assert got == sorted(tuple(r) for r in read_daily_folder(spark, whole).collect())
+    # u1's test period covers 03-04 and 03-05; its 03-03 rows end at 01:00 on 03-04.
+    u1_days = {r[0] for r in got if r[1] == "u1"}
+    assert not u1_days & {"2024-03-03", "2024-03-04", "2024-03-05"} and u1_days
