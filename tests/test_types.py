@@ -86,3 +86,9 @@ def test_documented_types(spark):
     df = spark.createDataFrame([(v,) for v in ["ACTIVE", "Active", None, "UNKNOWN", "ADDITIONAL "]], "t string")
     got = [r[0] for r in df.select(types.is_documented_type("t")).collect()]
     assert got == [True, False, False, False, False]
+
+
+def test_job_setting_vectors():
+    # A department's list as given on the command line of the original job, and the default.
+    assert set(types.parse_exclusion_setting("walking,running")) == {"walking", "running"}
+    assert types.parse_exclusion_setting(None) == []
