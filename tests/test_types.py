@@ -89,6 +89,6 @@ def test_documented_types(spark):
 
 
 def test_job_setting_vectors():
-    # A department's list as given on the command line of the original job, and the default.
+    # A two-item setting, and no setting at all (nothing excluded).
     assert set(types.parse_exclusion_setting("walking,running")) == {"walking", "running"}
     assert types.parse_exclusion_setting(None) == []
