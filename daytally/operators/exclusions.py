@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.time import DAY_MS
+from daytally.functions.time import DAY_MS, day_number
 from daytally.functions.types import filled_type, type_is_kept
 from daytally.operators.normalize import fill_activities
 from daytally.operators.periods import PeriodTable
@@ -51,15 +51,64 @@ def _test_condition(periods: DataFrame) -> Column:
     )
 
 
+DAY_PAIR_KEY = ["userId", "environment", "_startDay", "_endDay"]
+
+
+def with_day_pair(filled: DataFrame) -> DataFrame:
+    """Add the UTC day numbers of the (filled) start and end."""
+    return filled.withColumns(
+        {"_startDay": day_number("startTimestamp"), "_endDay": day_number("endTimestamp")}
+    )
+
+
+def periods_by_day_pair(filled: DataFrame, periods: PeriodTable, touches) -> DataFrame:
+    """The (userId, environment, start day, end day) keys of ``filled`` that some
+    period touches, each with ``_matches``: its distinct touching periods.
+
+    Every period rule depends only on those four values (period bounds are
+    whole UTC days, so a day's first millisecond stands for all of it).  The
+    distinct keys are far fewer than the activities, and only keys inside test
+    periods are kept, so the result is written once, counted, and broadcast
+    when it fits under the broadcast bound; the activities then join it
+    without being shuffled.  ``touches(start_ms, end_ms, period)`` is the rule.
+    """
+    from daytally.session import materialize
+
+    keys = with_day_pair(filled).select(*DAY_PAIR_KEY).distinct()
+    keyed = periods.by_key()
+    joined = keys.join(
+        keyed,
+        (F.col("userId") == keyed["_k_userId"]) & (F.col("environment") == keyed["_k_environment"]),
+        "inner",
+    )
+    start = F.col("_startDay") * F.lit(DAY_MS)
+    end = F.col("_endDay") * F.lit(DAY_MS)
+    matches = F.filter("_periods", lambda p: touches(start, end, p))
+    found = joined.select(*DAY_PAIR_KEY, matches.alias("_matches")).where(F.size("_matches") > 0)
+    stored = materialize(filled.sparkSession, found, "test-period-matches")
+    return F.broadcast(stored) if stored.count() <= periods.broadcast_max_rows else stored
+
+
+def touches_period(start: Column, end: Column, period: Column) -> Column:
+    """The job's rule: the period contains the start or the end."""
+    return _contains(start, end, period["fromMs"], period["untilMs"])
+
+
 def exclude_test_activity(filled: DataFrame, periods: PeriodTable) -> DataFrame:
     """Keep the filled activities that no test period of their user and environment touches.
 
-    A left anti join: a broadcast hash join when the period table is small
-    enough (no shuffle of the activities), otherwise a sort-merge join on
-    (userId, environment) whose skewed partitions adaptive execution splits.
+    A left anti join.  With a small period table it is a broadcast hash join
+    on (userId, environment) with the period range as join condition.  With a
+    large one the touched (user, environment, start day, end day) keys are
+    found first and the activities are anti-joined to those, broadcast when
+    they fit, so the activities are not shuffled by user.
     """
-    side = periods.join_side()
-    return filled.join(side, _test_condition(side), "left_anti")
+    if periods.broadcast:
+        side = periods.join_side()
+        return filled.join(side, _test_condition(side), "left_anti")
+    touched = periods_by_day_pair(filled, periods, touches_period)
+    kept = with_day_pair(filled).join(touched.select(*DAY_PAIR_KEY), DAY_PAIR_KEY, "left_anti")
+    return kept.select(*filled.columns)
 
 
 def keep_activities(
@@ -74,9 +123,17 @@ def with_matching_periods(filled: DataFrame, periods: PeriodTable) -> DataFrame:
     """Add ``_matches``: the distinct periods of the row's user and environment that
     contain its start or end (an empty array when none).
 
-    A left join to one row per (userId, environment), so every activity row,
-    repeats included, comes out exactly once.
+    A left join to one row per key, so every activity row, repeats included,
+    comes out exactly once: per (userId, environment) with a broadcast period
+    table, per touched (userId, environment, start day, end day) otherwise.
     """
+    empty = F.array().cast(
+        "array<struct<activeFrom:string,activeUntil:string,fromMs:bigint,untilMs:bigint>>"
+    )
+    if not periods.broadcast:
+        touched = periods_by_day_pair(filled, periods, touches_period)
+        joined = with_day_pair(filled).join(touched, DAY_PAIR_KEY, "left")
+        return joined.select(*filled.columns, F.coalesce("_matches", empty).alias("_matches"))
     keyed = periods.by_key()
     joined = filled.join(
         keyed,
@@ -84,10 +141,7 @@ def with_matching_periods(filled: DataFrame, periods: PeriodTable) -> DataFrame:
         "left",
     )
     start, end = F.col("startTimestamp"), F.col("endTimestamp")
-    candidates = F.coalesce(
-        F.col("_periods"),
-        F.array().cast("array<struct<activeFrom:string,activeUntil:string,fromMs:bigint,untilMs:bigint>>"),
-    )
+    candidates = F.coalesce(F.col("_periods"), empty)
     matches = F.filter(candidates, lambda p: _contains(start, end, p["fromMs"], p["untilMs"]))
     return joined.withColumn("_matches", matches).drop("_k_userId", "_k_environment", "_periods")
 

@@ -102,6 +102,7 @@ class PeriodTable:
     rows_with_bounds: DataFrame
     rows: int
     broadcast: bool
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
 
     @property
     def bounds(self) -> DataFrame:
@@ -116,7 +117,9 @@ class PeriodTable:
         """
         from daytally.session import materialize
 
-        return PeriodTable(materialize(spark, self.bounds, "test-periods"), self.rows, self.broadcast)
+        return PeriodTable(
+            materialize(spark, self.bounds, "test-periods"), self.rows, self.broadcast, self.broadcast_max_rows
+        )
 
     def join_side(self) -> DataFrame:
         """The four columns the exclusion needs, renamed so they cannot clash."""
@@ -165,5 +168,5 @@ def prepare_test_periods(
     if stats["problem"] is not None:
         raise ValueError(stats["problem"])
     rows = int(stats["rows"])
-    return PeriodTable(with_period_bounds(dims), rows, rows <= broadcast_max_rows)
+    return PeriodTable(with_period_bounds(dims), rows, rows <= broadcast_max_rows, broadcast_max_rows)
 

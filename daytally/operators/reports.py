@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from daytally.functions.time import DAY_MS, day_number, day_number_to_text, duration_ms
 from daytally.operators.exclusions import (
+    DAY_PAIR_KEY,
     REASON_TEST,
     REASON_TYPE,
     exclude_activity_types,
     exclude_test_activity,
+    periods_by_day_pair,
+    with_day_pair,
 )
 from daytally.operators.normalize import fill_activities
 from daytally.operators.periods import PeriodTable
@@ -168,14 +171,20 @@ def enclosing_test_activities(activities: DataFrame, periods: PeriodTable) -> Da
     """Filled activities that start before a period of their user and environment and
     end after it, one row per (activity, distinct such period); the job keeps them."""
     filled = fill_activities(activities)
-    keyed = periods.by_key()
-    joined = filled.join(
-        keyed,
-        (F.col("userId") == keyed["_k_userId"]) & (F.col("environment") == keyed["_k_environment"]),
-        "inner",
-    )
-    start, end = F.col("startTimestamp"), F.col("endTimestamp")
-    enclosed = F.filter("_periods", lambda p: (start < p["fromMs"]) & (end > p["untilMs"]))
+    if periods.broadcast:
+        keyed = periods.by_key()
+        joined = filled.join(
+            keyed,
+            (F.col("userId") == keyed["_k_userId"]) & (F.col("environment") == keyed["_k_environment"]),
+            "inner",
+        )
+        start, end = F.col("startTimestamp"), F.col("endTimestamp")
+        enclosed = F.filter("_periods", lambda p: (start < p["fromMs"]) & (end > p["untilMs"]))
+    else:
+        # Day-level representatives decide it: both period bounds are day edges.
+        touched = periods_by_day_pair(filled, periods, lambda s, e, p: (s < p["fromMs"]) & (e > p["untilMs"]))
+        joined = with_day_pair(filled).join(touched, DAY_PAIR_KEY, "inner")
+        enclosed = F.col("_matches")
     return joined.select(*ACTIVITY_COLUMNS, F.explode(enclosed).alias("_p")).select(
         *ACTIVITY_COLUMNS,
         F.col("_p.activeFrom").alias("activeFrom"),

@@ -97,3 +97,21 @@ def test_hot_key_is_split_when_the_periods_are_not_broadcast(spark):
         return i % 101 == i % 97 and 86_400 <= i < 3 * 86_400
 
     assert rows == sum(1 for i in range(n) if not dropped(i))
+
+
+def test_large_period_table_does_not_shuffle_the_activities(spark, data_root):
+    from daytally.operators.periods import prepare_test_periods
+
+    folder = f"{data_root}/sf0.001"
+    dims = tables.test_environments_table(spark, folder)
+    wide = prepare_test_periods(dims, broadcast_max_rows=0)
+    wide.broadcast_max_rows = 1_000_000  # the touched keys do fit
+    filled = fill_activities(tables.activities_table(spark, folder))
+    with conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1",
+                        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        kept = exclusions.exclude_test_activity(filled, wide)
+        plan = executed(kept)
+        assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan and "_startDay" in plan
+        got = sorted(tuple(r) for r in kept.collect())
+    narrow = prepare_test_periods(dims)
+    assert got == sorted(tuple(r) for r in exclusions.exclude_test_activity(filled, narrow).collect())

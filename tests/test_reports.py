@@ -102,3 +102,31 @@ def test_report_shapes(spark):
     assert sorted_rows(overlong) == [("2023-10-09", "u1", "third", "SPECIAL", 259200000)]
     users = {(r["date"], r["environment"]): r["users"] for r in reports.approx_daily_active_users(daily).collect()}
     assert users[("2023-10-10", "first")] == 2.0
+
+
+def test_per_row_reports_agree_across_strategies(spark):
+    """Above the broadcast bound the per-row reports join touched day-pair keys;
+    the rows must be those of the broadcast plan."""
+    from daytally.operators.periods import prepare_test_periods
+    from daytally.schemas import TEST_ENVIRONMENT
+
+    rows = EDGE_ROWS + EDGE_ROWS[:4] + [
+        ("third", "u1", "ACTIVE", ms("2023-10-09 00:00:00.000"), ms("2023-10-13 00:00:00.000")),
+        ("third", "u1", "ACTIVE", ms("2023-10-13 00:00:00.000"), ms("2023-10-09 00:00:00.000")),
+    ]
+    acts = activities(spark, rows)
+    dims = spark.createDataFrame(MORE_PERIODS, TEST_ENVIRONMENT)
+    narrow = prepare_test_periods(dims)
+    for limit in (0, 1000):  # touched keys shuffled, then broadcast
+        wide = prepare_test_periods(dims, broadcast_max_rows=0)
+        wide.broadcast_max_rows = limit
+        assert not wide.broadcast
+        filled = fill_activities(acts)
+        assert sorted_rows(exclusions.exclude_test_activity(filled, wide)) == sorted_rows(
+            exclusions.exclude_test_activity(filled, narrow))
+        assert sorted_rows(exclusions.audit_excluded_activities(acts, wide, ["IDLE"])) == sorted_rows(
+            exclusions.audit_excluded_activities(acts, narrow, ["IDLE"]))
+        assert sorted_rows(reports.enclosing_test_activities(acts, wide)) == sorted_rows(
+            reports.enclosing_test_activities(acts, narrow))
+        assert sorted_rows(reports.approx_duration_quantiles(acts, wide)) == sorted_rows(
+            reports.approx_duration_quantiles(acts, narrow))
