@@ -125,18 +125,6 @@ def daily_activity_range_job(
     return read_daily_folder(spark, out)
 
 
-def daily_activity_rerun(
-    spark: SparkSession, tables_dir: str, excluded_types: Iterable[str] = STANDARD_EXCLUDED_TYPES
-) -> DataFrame:
-    """Run the job twice into the same folder; the second run must change nothing."""
-    out = work_path(spark, "daily-activity-rerun")
-    periods = _snapshot_periods(spark, tables_dir)
-    activities_path = tables.table_path(tables_dir, "activities")
-    for _ in range(2):
-        run_daily_activity_job(spark, activities_path, periods, out, excluded_types=excluded_types)
-    return read_daily_folder(spark, out)
-
-
 def daily_activity_result(
     spark: SparkSession, tables_dir: str, excluded_types: Iterable[str] = STANDARD_EXCLUDED_TYPES
 ) -> DataFrame:
