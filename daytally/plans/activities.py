@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.functions.time import day_end_ms, parse_day_parameter, utc_date_text
-from daytally.operators import normalize, quality
+from daytally.operators import arrival, normalize, quality
 from daytally.operators.aggregates import daily_runtime as sum_daily_runtime
 from daytally.operators.exclusions import exclude_activity_types as drop_types
 from daytally.plans.statements import FILLED, day_end, day_number, day_text
@@ -123,6 +123,12 @@ def activity_intake_validation(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.intake_problems(raw)
 
 
+def arrival_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per start day by the lateness allowance (whole days) a stream needs for them."""
+    raw = tables.activities_table(spark, tables_dir, check_required=False)
+    return arrival.arrival_lateness_profile(raw)
+
+
 def intake_accepted_rows(raw: DataFrame) -> DataFrame:
     """The rows that pass intake and go on to the job."""
     accepted, _ = quality.has_required_fields(raw)
