@@ -87,6 +87,36 @@ def invalid_test_periods(test_environments: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_test_periods(test_environments: DataFrame) -> DataFrame:
+    """Distinct periods that overlap another period of the same user.
+
+    The job applies all of a user's periods at once, so overlapping or nested
+    periods - often the same test period entered twice, or on two
+    environments - are worth a look.  Reversed periods contain nothing and are
+    left out.  Per user the periods are ordered by start: a period overlaps an
+    earlier one when it starts before the latest end seen so far, and a later
+    one when it ends at or after the next start.  Windows per user (and per
+    user and environment, for ``sameEnvironment``), never pairs of periods.
+    """
+    from pyspark.sql import Window
+
+    bounds = test_period_bounds(test_environments).where(F.col("untilMs") >= F.col("fromMs"))
+
+    def overlap_flag(*keys: str) -> F.Column:
+        order = Window.partitionBy(*keys).orderBy("fromMs", "untilMs", "environment")
+        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+        after_earlier = F.col("fromMs") <= F.max("untilMs").over(earlier)
+        before_next = F.col("untilMs") >= F.lead("fromMs").over(order)
+        return F.coalesce(after_earlier, F.lit(False)) | F.coalesce(before_next, F.lit(False))
+
+    flagged = bounds.select(
+        *PERIOD_COLUMNS,
+        overlap_flag("userId").alias("_any"),
+        overlap_flag("userId", "environment").alias("sameEnvironment"),
+    )
+    return flagged.where("_any").select(*PERIOD_COLUMNS, "sameEnvironment")
+
+
 @dataclass
 class PeriodTable:
     """Validated test periods, ready to be joined to activities.

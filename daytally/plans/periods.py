@@ -29,6 +29,11 @@ def invalid_test_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.invalid_test_periods(tables.test_environments_table(spark, tables_dir))
 
 
+def overlapping_test_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test periods that overlap another period of the same user."""
+    return periods.overlapping_test_periods(tables.test_environments_table(spark, tables_dir))
+
+
 PERIOD_START_MS_SQL = f"""
 SELECT DISTINCT userId, environment, activeFrom, activeUntil, {date_ms('activeFrom')} AS fromMs
 FROM test_environments"""
@@ -54,3 +59,17 @@ SELECT * FROM (
               WHEN CAST(activeUntil AS DATE) < CAST(activeFrom AS DATE) THEN 'reversed' END AS reason
   FROM test_environments)
 WHERE reason IS NOT NULL"""
+
+OVERLAPPING_TEST_PERIODS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT userId, environment, activeFrom, activeUntil,
+         {date_ms('activeFrom')} AS fromMs, {date_ms('activeUntil')} + {DAY - 1} AS untilMs
+  FROM test_environments
+), v AS (SELECT * FROM p WHERE untilMs >= fromMs)
+SELECT a.userId, a.environment, a.activeFrom, a.activeUntil,
+       bool_or(b.environment IS NOT DISTINCT FROM a.environment) AS sameEnvironment
+FROM v a JOIN v b
+  ON a.userId = b.userId AND a.fromMs <= b.untilMs AND b.fromMs <= a.untilMs
+ AND NOT (a.environment IS NOT DISTINCT FROM b.environment AND a.activeFrom = b.activeFrom
+          AND a.activeUntil = b.activeUntil)
+GROUP BY ALL"""

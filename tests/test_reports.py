@@ -130,3 +130,26 @@ def test_per_row_reports_agree_across_strategies(spark):
             reports.enclosing_test_activities(acts, narrow))
         assert sorted_rows(reports.approx_duration_quantiles(acts, wide)) == sorted_rows(
             reports.approx_duration_quantiles(acts, narrow))
+
+
+def test_overlapping_test_periods(spark):
+    from daytally.operators.periods import overlapping_test_periods
+    from daytally.schemas import TEST_ENVIRONMENT
+
+    dims = spark.createDataFrame([
+        ("a", "x", "2024-03-01", "2024-03-10"),   # holds the next two
+        ("a", "x", "2024-03-03", "2024-03-04"),   # nested, same environment
+        ("a", "y", "2024-03-10", "2024-03-12"),   # shares 03-10, other environment
+        ("a", "x", "2024-03-20", "2024-03-21"),
+        ("a", "x", "2024-03-22", "2024-03-23"),   # starts the day after: no overlap
+        ("b", "x", "2024-03-01", "2024-03-02"),
+        ("b", "x", "2024-03-01", "2024-03-02"),   # exact repeat: one period
+        ("b", "y", "2024-03-05", "2024-03-01"),   # reversed: contains nothing
+        ("b", "x", "2024-03-02", "2024-03-01"),
+    ], TEST_ENVIRONMENT)
+    got = sorted(tuple(r) for r in overlapping_test_periods(dims).collect())
+    assert got == [
+        ("a", "x", "2024-03-01", "2024-03-10", True),
+        ("a", "x", "2024-03-03", "2024-03-04", True),
+        ("a", "y", "2024-03-10", "2024-03-12", False),
+    ]
