@@ -70,3 +70,40 @@ def test_daily_activity_matches_brute_force(spark, data, dims, excluded, broadca
     # Arrival order does not matter.
     backwards = sorted(tuple(r) for r in daily_activity(activities(spark, acts[::-1]), table, excluded).collect())
     assert backwards == got
+
+
+def brute_force_reconciliation(acts, dims, excluded):
+    bounds = [(u, e, day_of(BASE) + f, day_of(BASE) + t) for u, e, f, t in dims]
+    out = {}
+    for env, user, typ, start, end in acts:
+        typ = "UNKNOWN" if typ is None else typ
+        end = (day_of(start) + 1) * DAY - 1 if end is None else end
+        row = out.setdefault(user, [0, 0, 0, 0, 0])
+        row[0] += 1
+        if typ in excluded:
+            row[1] += 1
+        elif any(
+            u == user and e == env
+            and (f * DAY <= start <= t * DAY + DAY - 1 or f * DAY <= end <= t * DAY + DAY - 1)
+            for u, e, f, t in bounds
+        ):
+            row[2] += 1
+        else:
+            row[3] += 1
+            row[4] += end - start
+    return sorted((u, *v) for u, v in out.items())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=rows, dims=period_rows, excluded=st.sampled_from([(), ("IDLE",), ("IDLE", "UNKNOWN")]),
+       broadcast=st.booleans())
+def test_reconciliation_matches_brute_force(spark, data, dims, excluded, broadcast):
+    from daytally.operators.reports import exclusion_reconciliation
+
+    acts = [(e, u, t, s, None if n is None else s + n) for e, u, t, s, n in data]
+    dim_rows = [
+        (u, e, date_text(day_of(BASE) + f), date_text(day_of(BASE) + t)) for u, e, f, t in dims
+    ]
+    table = periods(spark, dim_rows, broadcast_max_rows=1000 if broadcast else 0)
+    got = sorted(tuple(r) for r in exclusion_reconciliation(activities(spark, acts), table, excluded).collect())
+    assert got == brute_force_reconciliation(acts, dims, set(excluded))
