@@ -107,3 +107,34 @@ def test_reconciliation_matches_brute_force(spark, data, dims, excluded, broadca
     table = periods(spark, dim_rows, broadcast_max_rows=1000 if broadcast else 0)
     got = sorted(tuple(r) for r in exclusion_reconciliation(activities(spark, acts), table, excluded).collect())
     assert got == brute_force_reconciliation(acts, dims, set(excluded))
+
+
+def brute_force_audit(acts, dims, excluded):
+    periods_ = {(u, e, f, t) for u, e, f, t in dims}
+    out = []
+    for env, user, typ, start, end in acts:
+        typ = "UNKNOWN" if typ is None else typ
+        end_f = (day_of(start) + 1) * DAY - 1 if end is None else end
+        row = (env, user, typ, start, end_f)
+        if typ in excluded:
+            out.append((*row, "excluded_type", None, None))
+            continue
+        for u, e, f, t in sorted(periods_):
+            lo, hi = (day_of(BASE) + f) * DAY, (day_of(BASE) + t) * DAY + DAY - 1
+            if u == user and e == env and (lo <= start <= hi or lo <= end_f <= hi):
+                out.append((*row, "test_environment", date_text(day_of(BASE) + f), date_text(day_of(BASE) + t)))
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=rows, dims=period_rows, excluded=st.sampled_from([(), ("IDLE",)]), broadcast=st.booleans())
+def test_audit_matches_brute_force(spark, data, dims, excluded, broadcast):
+    from daytally.operators.exclusions import audit_excluded_activities
+
+    acts = [(e, u, t, s, None if n is None else s + n) for e, u, t, s, n in data]
+    dim_rows = [
+        (u, e, date_text(day_of(BASE) + f), date_text(day_of(BASE) + t)) for u, e, f, t in dims
+    ]
+    table = periods(spark, dim_rows, broadcast_max_rows=1000 if broadcast else 0)
+    got = sorted((tuple(r) for r in audit_excluded_activities(activities(spark, acts), table, excluded).collect()), key=repr)
+    assert got == brute_force_audit(acts, dims, set(excluded))
