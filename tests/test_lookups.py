@@ -144,3 +144,38 @@ def test_stored_lookups_are_not_fetched_again(spark, scratch):
     import os
 
     assert sorted(name.split("-")[0] for name in os.listdir(calls)) == ["a", "b"]
+
+
+def test_http_transport_escapes_ids_and_maps_timeouts(monkeypatch):
+    import urllib.error
+    import urllib.request
+
+    seen = []
+
+    class Reply:
+        status = 200
+
+        def read(self):
+            return b"null"
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        seen.append((url, timeout))
+        if "slow" in url:
+            raise TimeoutError("timed out")
+        if "gone" in url:
+            raise urllib.error.HTTPError(url, 404, "Not Found", {}, None)
+        return Reply()
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    call = lookups.http_transport("http://service.invalid/", connect_timeout=3, read_timeout=10)
+    # Made-up ids with characters that must be escaped in a path.
+    assert call("a/b c?") == (200, "null")
+    assert seen[0] == ("http://service.invalid/testEnvironments/a%2Fb%20c%3F", 10)
+    assert call("slow") == (None, None)
+    assert call("gone") == (404, None)
