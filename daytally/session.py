@@ -35,11 +35,19 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a local session without one gets a fresh one."""
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no driver-side context: use the setting.
+        if configured:
+            return configured
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: jobs need a folder shared by all executors"
+        ) from None
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured

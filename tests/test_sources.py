@@ -141,3 +141,12 @@ def test_consecutive_ranges_unite_to_one_run(spark, scratch):
     # u1's test period covers 03-04 and 03-05; its 03-03 rows end at 01:00 on 03-04.
     u1_days = {r[0] for r in got if r[1] == "u1"}
     assert not u1_days & {"2024-03-03", "2024-03-04", "2024-03-05"} and u1_days
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from daytally.session import shared_dir, work_path
+
+    base = shared_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir()
+    a, b = work_path(spark, "x"), work_path(spark, "x")
+    assert a != b and a.startswith(base)
