@@ -24,6 +24,9 @@ from daytally.sources import tables
 # The check setting of the size-capped writer: rows per file.
 DEFAULT_ROWS_PER_FILE = 5000
 
+# A table of dates is broadcast only up to this many rows (about 270 years of days).
+MAX_BROADCAST_DATES = 100_000
+
 
 def project_daily_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored aggregates in the output record's shape; a null field fails."""
@@ -84,17 +87,21 @@ def rollup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         daily_activity_result(spark, tables_dir).withColumnRenamed("runTimeMs", "newRunTimeMs"),
         "fresh-daily-activity",
     )
-    # One row per calendar day: small by construction, so it is broadcast.
-    common_dates = (
+    common_dates = materialize(
+        spark,
         tables.activity_rollups_table(spark, tables_dir)
         .select("date")
         .distinct()
-        .join(new.select("date").distinct(), "date")
+        .join(new.select("date").distinct(), "date"),
+        "drift-dates",
     )
+    # One row per day both sides cover: broadcast once its count is known small.
+    if common_dates.count() <= MAX_BROADCAST_DATES:
+        common_dates = F.broadcast(common_dates)
     differing = old.join(new, list(DAILY_KEY), "full_outer").where(
         ~F.col("oldRunTimeMs").eqNullSafe(F.col("newRunTimeMs"))
     )
-    return differing.join(F.broadcast(common_dates), "date", "left_semi").select(
+    return differing.join(common_dates, "date", "left_semi").select(
         *DAILY_KEY, "oldRunTimeMs", "newRunTimeMs"
     )
 
