@@ -22,6 +22,8 @@ from daytally.sources import tables
 
 # Departments are job settings, one row each; more than this is a broken setting.
 MAX_DEPARTMENTS = 10_000
+# Excluded (department, type) pairs are broadcast up to this many.
+MAX_EXCLUDED_PAIRS = 1_000_000
 
 
 def exclusion_sets(settings: DataFrame) -> DataFrame:
@@ -50,7 +52,9 @@ def department_daily(daily: DataFrame, settings: DataFrame) -> DataFrame:
     per_department = daily.select(
         F.explode(F.array(*[F.lit(n) for n in sorted(names)])).alias("department"), *DAILY_AGGREGATE_COLUMNS
     )
-    excluded = F.broadcast(exclusion_sets(settings))
+    excluded = exclusion_sets(settings)
+    if excluded.count() <= MAX_EXCLUDED_PAIRS:
+        excluded = F.broadcast(excluded)
     return per_department.join(excluded, ["department", "activityType"], "left_anti").select(
         "department", *DAILY_AGGREGATE_COLUMNS
     )
