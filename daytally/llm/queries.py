@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm.exact_dedup import exact_duplicates
+from daytally.llm.language_model import score_texts, train_language_model
 from daytally.llm.mixing import mix_sources
 from daytally.llm.packing import pack_documents
 from daytally.llm.simhash import simhash_groups
@@ -23,6 +24,13 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of all documents under a model of all those outside the held-out seventh."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_language_model(docs.where(~held_out("doc_id", 7, 2)))
+    return score_texts(docs, model).withColumn("held_out", held_out("doc_id", 7, 2))
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact copies among all documents, and which one of each group stays."""
     return exact_duplicates(_read(spark, tables_dir, "documents"))
