@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm.exact_dedup import exact_duplicates
+from daytally.llm.language_id import predict_language, train_language_id
 from daytally.llm.language_model import score_texts, train_language_model
+from daytally.llm.licenses import scan_licenses
 from daytally.llm.mixing import mix_sources
 from daytally.llm.packing import pack_documents
+from daytally.llm.quality import add_perplexity, keep_familiar, train_trusted_model
 from daytally.llm.simhash import simhash_groups
 from daytally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from daytally.session import materialize
 
 TOXIC_FROM = 0.3
 
@@ -67,3 +71,36 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of all documents, learned from those outside the held-out third."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    network = train_language_id(docs.where(~held_out("doc_id", 3, 1)))
+    predicted = predict_language(docs.select("doc_id", "text"), network)
+    return predicted.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that all documents are or state."""
+    return scan_licenses(_read(spark, tables_dir, "documents"))
+
+
+def quality_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents read like trusted text, by perplexity and the limits of their language.
+
+    Half of the documents outside the held-out quarter that are labelled good
+    train the model, the other half set the limits.
+    """
+    good = _read(spark, tables_dir, "labels").where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    trains = F.crc32(F.col("doc_id").cast("string")) % 8 < 4
+    usable = docs.where(~held_out("doc_id", 4, 2)).join(good, F.col("doc_id") == F.col("_good"), "left_semi")
+    scored = add_perplexity(docs, train_trusted_model(usable.where(trains))).drop("text")
+    scored = materialize(spark, scored, "perplexities").withColumn("held_out", held_out("doc_id", 4, 2))
+    marked = scored.join(good, F.col("doc_id") == F.col("_good"), "left").withColumn(
+        "trusted", F.col("_good").isNotNull() & ~F.col("held_out") & ~trains
+    )
+    return keep_familiar(marked).select(
+        "doc_id", "lang", "held_out", "n_tokens", "perplexity", "threshold", "kept"
+    )

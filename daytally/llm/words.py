@@ -27,6 +27,8 @@ def word_numbers(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     and the places where each text starts among them (one more than texts).
     Null counts as empty.
     """
+    # A copy, as Arrow's cast of a slice leaves offsets that ascii_lower reads wrongly.
+    texts = texts.take(pa.array(np.arange(len(texts))))
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     coded = lists.flatten().dictionary_encode()
