@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.llm.embedding_dedup import embedding_groups
 from daytally.llm.exact_dedup import exact_duplicates
 from daytally.llm.language_id import predict_language, train_language_id
 from daytally.llm.language_model import score_texts, train_language_model
@@ -104,3 +105,8 @@ def quality_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_familiar(marked).select(
         "doc_id", "lang", "held_out", "n_tokens", "perplexity", "threshold", "kept"
     )
+
+
+def embedding_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings with their near duplicates: links from a cosine of 0.95, and groups over links."""
+    return embedding_groups(_read(spark, tables_dir, "embeddings"), min_cosine=0.95)
