@@ -1,6 +1,7 @@
 """The job's two exclusions: configured activity types and test-environment activity.
 
-Type exclusion is a predicate on the stored column, pushed into the scan.
+Type exclusion also takes place in the scan (``scan_activities``), where it reaches
+the Parquet reader.
 Test exclusion drops an activity when a period of the same user and
 environment contains its start or its (filled) end, bounds inclusive.  An
 activity that encloses a whole period touches neither bound and is kept; a
@@ -14,23 +15,28 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.functions.columns import lacks_required
 from daytally.functions.time import DAY_MS, day_number
-from daytally.functions.types import filled_type, type_is_kept
+from daytally.functions.types import filled_type
 from daytally.operators.normalize import fill_activities
 from daytally.operators.periods import PeriodTable
 from daytally.schemas import ACTIVITY_COLUMNS
 
 REASON_TYPE = "excluded_type"
 REASON_TEST = "test_environment"
+STREAM_SALTS = 8
 
 
 def exclude_activity_types(activities: DataFrame, excluded: Iterable[str]) -> DataFrame:
     """Drop rows whose type, after the ``UNKNOWN`` fill, equals a member of ``excluded``.
 
-    The returned rows carry the filled type.  An empty set keeps every row.
+    The returned rows carry the filled type.  An empty set keeps every row.  A row
+    that lacks a required field stays, so that the check of these fields sees it.
     """
-    keep = type_is_kept(excluded)
-    kept = activities if keep is None else activities.where(keep)
+    excluded = sorted(set(excluded))
+    kept = activities
+    if excluded:
+        kept = activities.where(~filled_type().isin(*excluded) | lacks_required(activities))
     return kept.withColumn("activityType", filled_type("activityType"))
 
 
@@ -106,11 +112,25 @@ def exclude_test_activity(filled: DataFrame, periods: PeriodTable) -> DataFrame:
     if periods.broadcast:
         side = periods.join_side()
         return filled.join(side, _test_condition(side), "left_anti")
+    if filled.isStreaming:
+        return _exclude_on_stream(filled, periods)
     touched = periods_by_day_pair(filled, periods, touches_period)
     kept = with_day_pair(filled).join(touched.select(*DAY_PAIR_KEY), DAY_PAIR_KEY, "left_anti")
     return kept.select(*filled.columns)
 
 
+def _exclude_on_stream(filled: DataFrame, periods: PeriodTable) -> DataFrame:
+    """The anti join for more periods than a broadcast holds, in each micro-batch.
+
+    A stream cannot look up the touched keys first.  A salt from the start time
+    spreads a user with very many activities; the periods are repeated for each.
+    """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))
+    side = periods.join_side().withColumn("_p_salt", salts)
+    salt = F.pmod(F.xxhash64("startTimestamp"), F.lit(STREAM_SALTS))
+    return filled.join(side, _test_condition(side) & (salt == side["_p_salt"]), "left_anti")
+
+
 def keep_activities(
     activities: DataFrame, periods: PeriodTable, excluded_types: Iterable[str] = ()
 ) -> DataFrame:

@@ -215,14 +215,17 @@ def daily_user_environment_runtime(daily: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(daily: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per (date, environment), from a mergeable HyperLogLog++ sketch.
+def approx_daily_active_users(daily: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct users per (date, environment), from a mergeable HyperLogLog sketch.
+
+    The sketch starts as an exact list and stays small for small groups.  The ids
+    get a prefix because it skips empty strings.
 
     The daily aggregate already holds each active user once per type, so the
     sketch reads far fewer rows than the raw activities.
     """
     return daily.groupBy("date", "environment").agg(
-        F.approx_count_distinct("userId", rsd=relative_sd).cast("double").alias("users")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "userId"), log2_buckets)).cast("double").alias("users")
     )
 
 

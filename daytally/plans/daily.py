@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.functions.time import parse_day_parameter
+from daytally.functions.types import parse_exclusion_setting
 from daytally.operators.aggregates import daily_activity
 from daytally.operators.periods import DEFAULT_BROADCAST_MAX_ROWS, PeriodTable, prepare_test_periods
 from daytally.session import work_path
@@ -45,7 +46,7 @@ def daily_activity_frame(
     lo = parse_day_parameter(from_date, "from_date")
     hi = parse_day_parameter(until_date, "until_date")
     activities = tables.scan_activities_for_days(
-        spark, activities_path, lo, hi, start_day_folders=start_day_folders
+        spark, activities_path, lo, hi, start_day_folders=start_day_folders, excluded_types=excluded_types
     )
     return daily_activity(activities, periods, excluded_types)
 
@@ -56,18 +57,21 @@ def run_daily_activity_job(
     test_environments: DataFrame | PeriodTable,
     output_path: str,
     *,
-    excluded_types: Iterable[str] = (),
+    excluded_types: Iterable[str] | str | None = (),
     from_date: str | None = None,
     until_date: str | None = None,
-    files_per_day: int | None = None,
+    files_per_day: int | None = 1,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     start_day_folders: bool = False,
 ) -> None:
     """Run the job and write its days to ``output_path`` (dynamic overwrite).
 
-    A rerun over the same input replaces the days it produces with identical
+    ``excluded_types`` may be the raw setting, one comma-separated text.  A rerun
+    over the same input replaces the days it produces with identical
     rows; days it does not produce are left untouched.
     """
+    if excluded_types is None or isinstance(excluded_types, str):
+        excluded_types = parse_exclusion_setting(excluded_types)
     periods = (
         test_environments
         if isinstance(test_environments, PeriodTable)

@@ -17,11 +17,9 @@ from daytally.plans.daily import daily_activity_result
 from daytally.plans.statements import FILLED, IN_TEST, PERIODS, day_text
 from daytally.schemas import DAILY_AGGREGATE_COLUMNS, DAILY_AGGREGATE_FOLDER
 from daytally.session import work_path
-from daytally.sinks.daily import balance_by_date, date_partition_columns
+from daytally.sinks.daily import cluster_by_date, date_partition_columns
 from daytally.sources import tables
 
-# Departments are job settings, one row each; more than this is a broken setting.
-MAX_DEPARTMENTS = 10_000
 # Excluded (department, type) pairs are broadcast up to this many.
 MAX_EXCLUDED_PAIRS = 1_000_000
 
@@ -39,19 +37,12 @@ def exclusion_sets(settings: DataFrame) -> DataFrame:
 def department_daily(daily: DataFrame, settings: DataFrame) -> DataFrame:
     """The daily aggregate once per department, without that department's excluded types.
 
-    The department names are settings (bounded by ``MAX_DEPARTMENTS``), so they
-    are read on the driver and attached with ``explode``; the excluded pairs
-    are a small settings table and are broadcast into an anti join.  Both steps
-    are narrow, so they keep whatever partitioning ``daily`` has.
+    Every row is repeated for each name in the settings, which Spark looks up
+    as one value; the excluded pairs are a small settings table and are broadcast
+    into an anti join.  Both steps keep whatever partitioning ``daily`` has.
     """
-    names = [r["department"] for r in settings.select("department").distinct().limit(MAX_DEPARTMENTS + 1).collect()]
-    if len(names) > MAX_DEPARTMENTS:
-        raise ValueError(f"more than {MAX_DEPARTMENTS} departments in the type-exclusion settings")
-    if not names:
-        return daily.select(F.lit(None).cast("string").alias("department"), *DAILY_AGGREGATE_COLUMNS).limit(0)
-    per_department = daily.select(
-        F.explode(F.array(*[F.lit(n) for n in sorted(names)])).alias("department"), *DAILY_AGGREGATE_COLUMNS
-    )
+    names = settings.agg(F.collect_set("department").alias("names")).scalar()
+    per_department = daily.select(F.explode(names).alias("department"), *DAILY_AGGREGATE_COLUMNS)
     excluded = exclusion_sets(settings)
     if excluded.count() <= MAX_EXCLUDED_PAIRS:
         excluded = F.broadcast(excluded)
@@ -63,13 +54,13 @@ def department_daily(daily: DataFrame, settings: DataFrame) -> DataFrame:
 def write_department_outputs(daily: DataFrame, settings: DataFrame, path: str) -> None:
     """Write each department's rows to ``department=<name>/year=/month=/day=`` folders.
 
-    The daily rows are balanced by date *before* the departments are attached,
-    so the shuffle moves each row once rather than once per department, and
-    every (department, day) folder gets a single file unless the day is larger
-    than the advisory partition size.
+    The daily rows are sent to their day's task *before* the departments are
+    attached, so the shuffle moves each row once rather than once per department,
+    and every (department, day) folder gets a single file.  The files hold the
+    name too, as a folder cannot tell an empty name from a missing one.
     """
-    rows = department_daily(balance_by_date(daily), settings)
-    out = date_partition_columns(rows)
+    rows = department_daily(cluster_by_date(daily), settings)
+    out = date_partition_columns(rows).withColumn("departmentName", F.col("department"))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -81,9 +72,12 @@ def write_department_outputs(daily: DataFrame, settings: DataFrame, path: str) -
 
 def read_department_outputs(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(
-        DAILY_AGGREGATE_FOLDER.fields + [T.StructField("department", T.StringType(), True)]
+        DAILY_AGGREGATE_FOLDER.fields
+        + [T.StructField("departmentName", T.StringType(), True), T.StructField("department", T.StringType(), True)]
+    )
+    return spark.read.schema(schema).parquet(path).select(
+        F.col("departmentName").alias("department"), *DAILY_AGGREGATE_COLUMNS
     )
-    return spark.read.schema(schema).parquet(path).select("department", *DAILY_AGGREGATE_COLUMNS)
 
 
 def department_exclusion_sets(spark: SparkSession, tables_dir: str) -> DataFrame:

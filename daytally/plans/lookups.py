@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.columns import fail_when
 from daytally.functions.time import date_end_ms, date_start_ms, strict_date
+from daytally.functions.types import parse_exclusion_setting
 from daytally.operators.exclusions import exclude_activity_types
 from daytally.operators.periods import PERIOD_COLUMNS, prepare_test_periods
 from daytally.plans.daily import STANDARD_EXCLUDED_TYPES, run_daily_activity_job
@@ -164,6 +165,32 @@ def test_environment_lookup_job(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(out)
 
 
+def run_service_job(
+    spark: SparkSession,
+    transport: lookups.Transport,
+    activities_path: str = "data/",
+    output_path: str = "output/daily-activity",
+    excluded_types: str | None = None,
+    answers_path: str = "output/test-environment-answers",
+    **calls,
+) -> None:
+    """The daily job against the live test-environment service, from raw settings to written days.
+
+    ``transport`` makes one call, such as ``lookups.http_transport(base_url)``.  Each
+    user with an activity of a type that is not excluded is asked for once; the
+    answers stay in ``answers_path``, where a rerun finds them.  ``excluded_types`` is
+    the comma-separated setting.  ``calls`` goes to :func:`lookups.fetch_lookups`.
+    """
+    excluded = parse_exclusion_setting(excluded_types)
+    activities = tables.scan_activities(spark, activities_path)
+    users = exclude_activity_types(activities, excluded).select("userId").distinct()
+    attempts = lookups.fetch_and_store_lookups(spark, users, transport, answers_path, **calls)
+    periods_path = work_path(spark, "service-test-periods")
+    needed_periods(activities, decisions_table(spark, attempts), excluded).write.parquet(periods_path)
+    periods = prepare_test_periods(spark.read.parquet(periods_path))
+    run_daily_activity_job(spark, activities_path, periods, output_path, excluded_types=excluded)
+
+
 def daily_activity_job_from_lookups(
     spark: SparkSession, tables_dir: str, excluded_types: Iterable[str] = STANDARD_EXCLUDED_TYPES
 ) -> DataFrame:

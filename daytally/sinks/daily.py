@@ -7,12 +7,10 @@ dynamic: a write replaces only the day folders it produces and leaves every
 other day alone; each write is one Spark job whose files become visible only
 when the job commits, so a stopped run leaves no half-written day behind.
 
-By default each day is written by one task, as one file, unless the day's
-rows exceed the advisory partition size
-(``spark.sql.adaptive.advisoryPartitionSizeInBytes``): such a day is split by
-adaptive execution over several tasks and files, so a day holding a large
-share of all rows never funnels through a single writer.  ``files_per_day=1``
-forces exactly one file per day whatever its size.
+By default each day is one file, written by one task.  For days too large for
+that, ``files_per_day=n`` spreads each over n tasks and files, and
+``files_per_day=None`` lets adaptive execution split the days that exceed the
+advisory partition size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
 """
 
 from __future__ import annotations
@@ -69,16 +67,15 @@ def write_daily_partitioned(
     path: str,
     *,
     mode: str = "overwrite",
-    files_per_day: int | None = None,
+    files_per_day: int | None = 1,
     max_records_per_file: int | None = None,
 ) -> None:
     """Write daily aggregates under ``year=/month=/day=`` folders with Snappy compression.
 
     ``mode="overwrite"`` replaces only the days present in ``aggregates``;
-    ``mode="append"`` adds files.  ``files_per_day`` None (default) writes one
-    file per day unless a day is larger than the advisory partition size; an
-    integer spreads each day over exactly that many buckets (1: one file per
-    day, always).  ``max_records_per_file`` caps each file's rows.
+    ``mode="append"`` adds files.  ``files_per_day`` spreads each day over that
+    many files, by default one; None splits only days larger than the advisory
+    partition size.  ``max_records_per_file`` caps each file's rows.
     """
     out = date_partition_columns(aggregates.select(*DAILY_AGGREGATE_COLUMNS))
     out = balance_by_date(out) if files_per_day is None else cluster_by_date(out, files_per_day)

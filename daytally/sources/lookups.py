@@ -21,11 +21,10 @@ used as the key; the requested id is.
 
 from __future__ import annotations
 
+import http.client
 import random
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -34,6 +33,7 @@ from pyspark.sql import functions as F
 
 from daytally import schemas
 from daytally.functions.columns import fail_when
+from daytally.sinks.maintenance import path_exists
 
 MAX_ATTEMPTS = 100
 
@@ -44,13 +44,26 @@ OUTCOME_MALFORMED = "malformed"
 _BODY_FIELDS = ("environment", "activeFrom", "activeUntil")
 
 
-def _member_is_string(v: Column, name: str) -> Column:
-    member = F.try_variant_get(v, f"$.{name}", "variant")
-    return F.coalesce(F.schema_of_variant(member) == F.lit("STRING"), F.lit(False))
+_BODY_SCHEMA = ", ".join(f"{name} variant" for name in (*_BODY_FIELDS, "userId"))
 
 
-def _member_text(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
+def _is_whole_json(body: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    Spark's JSON functions ignore what follows a value.  As an element of an
+    array it must be one element alone, and leave two with another one behind it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
+
+
+def _member_is_string(members: Column, name: str) -> Column:
+    return F.coalesce(F.schema_of_variant(members[name]) == F.lit("STRING"), F.lit(False))
+
+
+def _member_text(members: Column, name: str) -> Column:
+    return F.try_variant_get(members[name], "$", "string")
 
 
 def parse_bodies(lookups: DataFrame) -> DataFrame:
@@ -60,14 +73,16 @@ def parse_bodies(lookups: DataFrame) -> DataFrame:
     activeFrom and activeUntil, ``none`` for the literal ``null`` and
     ``malformed`` otherwise (including a null or empty body).  For ``row`` the
     four strings (``bodyUserId`` null when absent or not a string) are taken as
-    they are; otherwise they are null.  Dates are not checked here.
+    they are; otherwise they are null.  Of a repeated member the last one counts.
+    Dates are not checked here.
     """
-    v = F.try_parse_json(F.col("body"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    is_row = is_object
+    body = F.trim(F.translate("body", "\t\r\n", "   "))
+    whole = _is_whole_json(F.col("body"))
+    v = F.when(whole & body.startswith("{"), F.from_json("body", _BODY_SCHEMA))
+    is_row = v.isNotNull()
     for name in _BODY_FIELDS:
         is_row = is_row & _member_is_string(v, name)
-    is_none = v.isNotNull() & F.coalesce(F.is_variant_null(v), F.lit(False))
+    is_none = whole & (body == F.lit("null"))
     outcome = (
         F.when(is_row, F.lit(OUTCOME_ROW))
         .when(is_none, F.lit(OUTCOME_NONE))
@@ -162,22 +177,31 @@ def http_transport(
     base_url: str, connect_timeout: float = 3.0, read_timeout: float = 10.0
 ) -> Transport:
     """GET ``{base_url}/testEnvironments/{userId}`` with the id URL-escaped."""
-    timeout = max(connect_timeout, read_timeout)
+    parts = urllib.parse.urlsplit(base_url)
+    connection = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
 
     def call(user_id: str) -> tuple:
-        url = f"{base_url.rstrip('/')}/testEnvironments/{urllib.parse.quote(user_id, safe='')}"
+        client = connection(parts.netloc, timeout=connect_timeout)
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            body = err.read().decode("utf-8", errors="replace") if err.fp else None
-            return err.code, body
-        except (urllib.error.URLError, TimeoutError, OSError):
+            client.connect()
+            client.sock.settimeout(read_timeout)
+            path = f"{parts.path.rstrip('/')}/testEnvironments/{urllib.parse.quote(user_id, safe='')}"
+            client.request("GET", path)
+            answer = client.getresponse()
+            return answer.status, answer.read().decode("utf-8", errors="replace")
+        except (http.client.HTTPException, OSError):
             return None, None
+        finally:
+            client.close()
 
     return call
 
 
+def _reject(constant: str) -> None:
+    """Python's reader takes NaN and Infinity, which are not JSON."""
+    raise ValueError(constant)
+
+
 def _decides(status, body) -> bool:
     """The same rule as :func:`classify_attempts`, for the caller's retry loop."""
     import json
@@ -189,7 +213,7 @@ def _decides(status, body) -> bool:
     if not 200 <= status <= 299 or body is None:
         return False
     try:
-        value = json.loads(body)
+        value = json.loads(body, parse_constant=_reject)
     except ValueError:
         return False
     if value is None:
@@ -246,11 +270,14 @@ def fetch_lookups(
 def fetch_and_store_lookups(
     spark, users: DataFrame, transport: Transport, path: str, **kwargs
 ) -> DataFrame:
-    """Call the service once per distinct user, write every attempt to ``path``, read it back.
+    """Call the service once per distinct user that ``path`` has no answer for, and add every attempt to it.
 
-    The written table is what later steps use, so no further Spark action (and
-    no retried task of a later stage) calls the service again.  If the write
+    The written table is what later steps use, so no further Spark action, rerun
+    or retried task of a later stage calls the service again.  If the write
     itself fails, nothing is committed and the call can simply be repeated.
     """
-    fetch_lookups(users, transport, **kwargs).write.mode("overwrite").parquet(path)
+    if path_exists(spark, path):
+        answered = decide_lookups(spark.read.schema(schemas.ENV_LOOKUP).parquet(path)).where("request_id IS NOT NULL")
+        users = users.join(answered.select("userId"), "userId", "left_anti")
+    fetch_lookups(users, transport, **kwargs).write.mode("append").parquet(path)
     return spark.read.schema(schemas.ENV_LOOKUP).parquet(path)

@@ -7,13 +7,15 @@ holds one ``<name>.parquet`` per table, which is how the jobs are configured.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally import schemas
-from daytally.functions.columns import required
+from daytally.functions.columns import lacks_required, required
 from daytally.functions.time import DAY_MS
+from daytally.functions.types import type_is_kept
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -29,6 +31,7 @@ def scan_activities(
     recursive: bool = True,
     check_required: bool = True,
     start_day_folders: bool = False,
+    excluded_types: Iterable[str] = (),
 ) -> DataFrame:
     """Read activity files with the fixed five-column schema.
 
@@ -38,7 +41,8 @@ def scan_activities(
     the column.  An optional half-open range ``[start_ms_from, start_ms_until)``
     on ``startTimestamp`` is applied to the raw column, before the guards, so
     that it reaches the Parquet reader as a pushed filter and row groups outside
-    the range are skipped.
+    the range are skipped.  So are those with nothing but ``excluded_types``.  Rows
+    that lack a required field pass both filters, so that the guards see them.
 
     ``start_day_folders=True`` declares that the input is laid out in
     ``year=/month=/day=`` folders by the UTC day of each activity's *start*.
@@ -52,10 +56,14 @@ def scan_activities(
     df = reader.parquet(path)
     if start_day_folders:
         df = _prune_day_folders(df, start_ms_from, start_ms_until).select(*schemas.ACTIVITY_COLUMNS)
+    incomplete = lacks_required(df)
     if start_ms_from is not None:
-        df = df.where(F.col("startTimestamp") >= F.lit(start_ms_from))
+        df = df.where((F.col("startTimestamp") >= F.lit(start_ms_from)) | incomplete)
     if start_ms_until is not None:
-        df = df.where(F.col("startTimestamp") < F.lit(start_ms_until))
+        df = df.where((F.col("startTimestamp") < F.lit(start_ms_until)) | incomplete)
+    kept_type = type_is_kept(excluded_types)
+    if kept_type is not None:
+        df = df.where(kept_type | incomplete)
     if check_required:
         df = df.select(*[guarded(c) for c in schemas.ACTIVITY_COLUMNS])
     return df
@@ -64,10 +72,10 @@ def scan_activities(
 def _prune_day_folders(df: DataFrame, start_ms_from: int | None, start_ms_until: int | None) -> DataFrame:
     folder_day = F.make_date("year", "month", "day")
     if start_ms_from is not None:
-        df = df.where(folder_day >= F.date_from_unix_date(F.lit(start_ms_from // DAY_MS)))
+        df = df.where((folder_day >= F.date_from_unix_date(F.lit(start_ms_from // DAY_MS))) | folder_day.isNull())
     if start_ms_until is not None:
         last_ms = start_ms_until - 1
-        df = df.where(folder_day <= F.date_from_unix_date(F.lit(last_ms // DAY_MS)))
+        df = df.where((folder_day <= F.date_from_unix_date(F.lit(last_ms // DAY_MS))) | folder_day.isNull())
     return df
 
 

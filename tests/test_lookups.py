@@ -1,6 +1,7 @@
 """Lookup decisions.  Every response body and user id below is made up for the test."""
 
 import datetime
+import os
 
 import pytest
 
@@ -9,7 +10,7 @@ from daytally.schemas import ENV_LOOKUP
 from daytally.sources import lookups
 
 T0 = datetime.datetime(2024, 4, 30, 2, 0, 0)
-GOOD = '{"activeFrom": "2022-02-23", "activeUntil": "2023-02-24", "environment": "third", "userId": "%s"}'
+GOOD = '{"activeFrom": "2024-05-06", "activeUntil": "2024-06-07", "environment": "maple", "userId": "%s"}'
 
 
 def attempts(spark, rows):
@@ -74,7 +75,7 @@ def test_parse_bodies(spark):
     ]
     parsed = {r["userId"]: r for r in lookups.parse_bodies(attempts(spark, rows)).collect()}
     assert parsed["a"]["outcome"] == "row" and parsed["a"]["bodyUserId"] == "a"
-    assert parsed["a"]["environment"] == "third" and parsed["a"]["activeFrom"] == "2022-02-23"
+    assert parsed["a"]["environment"] == "maple" and parsed["a"]["activeFrom"] == "2024-05-06"
     assert parsed["b"]["outcome"] == "none" and parsed["b"]["environment"] is None
     assert parsed["c"]["outcome"] == "malformed" and parsed["d"]["outcome"] == "malformed"
     assert parsed["e"]["outcome"] == "row" and parsed["e"]["bodyUserId"] is None
@@ -146,36 +147,91 @@ def test_stored_lookups_are_not_fetched_again(spark, scratch):
     assert sorted(name.split("-")[0] for name in os.listdir(calls)) == ["a", "b"]
 
 
-def test_http_transport_escapes_ids_and_maps_timeouts(monkeypatch):
-    import urllib.error
-    import urllib.request
+def test_http_transport_escapes_ids_and_keeps_both_timeouts(monkeypatch):
+    import http.client
+    import io
 
     seen = []
 
-    class Reply:
-        status = 200
+    class Connection:
+        def __init__(self, host, timeout):
+            self.sock = self
+            seen.append((host, timeout))
 
-        def read(self):
-            return b"null"
+        def connect(self):
+            pass
 
-        def __enter__(self):
-            return self
+        def settimeout(self, timeout):
+            seen.append(timeout)
 
-        def __exit__(self, *exc):
-            return False
+        def request(self, method, path):
+            seen.append((method, path))
+            if "slow" in path:
+                raise TimeoutError("timed out")
+            self.status = 404 if "gone" in path else 200
 
-    def fake_urlopen(url, timeout):
-        seen.append((url, timeout))
-        if "slow" in url:
-            raise TimeoutError("timed out")
-        if "gone" in url:
-            raise urllib.error.HTTPError(url, 404, "Not Found", {}, None)
-        return Reply()
+        def getresponse(self):
+            reply = io.BytesIO(b"null")
+            reply.status = self.status
+            return reply
 
-    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
-    call = lookups.http_transport("http://service.invalid/", connect_timeout=3, read_timeout=10)
+        def close(self):
+            pass
+
+    monkeypatch.setattr(http.client, "HTTPConnection", Connection)
+    call = lookups.http_transport("http://service.invalid/base/", connect_timeout=3, read_timeout=10)
     # Made-up ids with characters that must be escaped in a path.
     assert call("a/b c?") == (200, "null")
-    assert seen[0] == ("http://service.invalid/testEnvironments/a%2Fb%20c%3F", 10)
+    assert seen == [("service.invalid", 3), 10, ("GET", "/base/testEnvironments/a%2Fb%20c%3F")]
     assert call("slow") == (None, None)
-    assert call("gone")[0] == 404  # the body of an empty 404 reads as ""
+    assert call("gone") == (404, "null")
+
+
+# Made-up bodies, and whether an answer with status 200 decides.
+BODIES = [
+    ("null", True),
+    (" null\n", True),
+    ("null junk", False),
+    ("null, null", False),
+    (GOOD % "u", True),
+    (GOOD % "u" + " junk", False),
+    (GOOD % "u" + "," + GOOD % "u", False),
+    ('{"environment": "a", "environment": "b", "activeFrom": "2024-01-01", "activeUntil": "2024-01-02"}', True),
+    ('{"environment": "a", "activeFrom": NaN, "activeUntil": "2024-01-02"}', False),
+    ('{"environment": "a", "activeFrom": 20240101, "activeUntil": "2024-01-02"}', False),
+    ('"null"', False),
+    ("[null]", False),
+    ("", False),
+    (None, False),
+]
+
+
+def test_caller_and_decision_judge_bodies_alike(spark):
+    rows = [(str(i), 1, 200, body) for i, (body, _) in enumerate(BODIES)]
+    decided = {r["userId"]: r["deciding"] for r in lookups.classify_attempts(attempts(spark, rows)).collect()}
+    for i, (body, decides) in enumerate(BODIES):
+        assert (decided[str(i)], lookups._decides(200, body)) == (decides, decides), body
+
+
+def test_service_job_calls_each_needed_user_once(spark, scratch):
+    from daytally.plans.lookups import run_service_job
+    from daytally.schemas import ACTIVITY
+    from daytally.sinks.daily import read_daily_folder
+
+    data, calls = os.path.join(scratch, "data"), os.path.join(scratch, "calls")
+    os.makedirs(calls)
+    rows = [("maple", "a", "EDIT", 1715000000000, 1715000000009), ("oak", "a", "EDIT", 1715000000000, 1715000000005),
+            ("oak", "b", "IDLE", 1715000000000, 1715000000005), ("oak", "b", "EDIT ", 1715000000000, 1715000000003),
+            ("oak", "idle", "IDLE", 1715000000000, 1715000000005)]
+    spark.createDataFrame(rows, ACTIVITY).write.parquet(data)
+
+    def transport(user):
+        open(os.path.join(calls, f"{user}-{len(os.listdir(calls))}"), "w").close()
+        return 200, GOOD % user if user == "a" else "null"
+
+    for _ in range(2):
+        run_service_job(spark, transport, data, os.path.join(scratch, "out"), "IDLE", os.path.join(scratch, "answers"),
+                        parallel_calls=1, sleep=lambda s: None)
+        assert sorted(name.split("-")[0] for name in os.listdir(calls)) == ["a", "b"]
+    got = sorted(tuple(r) for r in read_daily_folder(spark, os.path.join(scratch, "out")).collect())
+    assert got == [("2024-05-06", "a", "oak", "EDIT", 5), ("2024-05-06", "b", "oak", "EDIT ", 3)]

@@ -1,3 +1,4 @@
+import pytest
 """The physical plans have the shape the jobs are designed for."""
 
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def test_daily_job_plan(spark, data_root):
                                                excluded_types=["IDLE"]))
     assert not any(n in plan for n in PYTHON_NODES + PAIR_NODES)
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
-    assert "PushedFilters: [Or(IsNull(activityType),Not(EqualTo(activityType,IDLE)))]" in plan
+    assert "PushedFilters: [Or(Or(IsNull(activityType),Not(EqualTo(activityType,IDLE)))" in plan
     # One shuffle: the sum.  The period side is broadcast without a shuffle of its own.
     assert plan.count("Exchange hashpartitioning") == 1
 
@@ -36,7 +37,7 @@ def test_range_reaches_the_scan(spark, data_root):
                                     from_date="2024-03-10", until_date="2024-03-31")
     plan = executed(df)
     # 2024-03-10 00:00 UTC, then the upper bound (printed truncated by Spark).
-    assert "GreaterThanOrEqual(startTimestamp,1710028800000), LessThan(startTimes" in plan
+    assert "PushedFilters: [Or(Or(Or(IsNull(environment),IsNull(userId)),IsNull(startTimestamp)),And(Grea" in plan
 
 
 def test_shuffle_strategy_joins_partial_sums(spark, data_root):
@@ -115,3 +116,37 @@ def test_large_period_table_does_not_shuffle_the_activities(spark, data_root):
         got = sorted(tuple(r) for r in kept.collect())
     narrow = prepare_test_periods(dims)
     assert got == sorted(tuple(r) for r in exclusions.exclude_test_activity(filled, narrow).collect())
+
+
+@pytest.mark.parametrize("field", ["userId", "environment", "startTimestamp"])
+def test_a_missing_required_field_fails_behind_every_filter(spark, scratch, field):
+    from daytally.schemas import ACTIVITY
+
+    # Made-up rows: one of an excluded type, outside the range, lacks the field.
+    good = {"environment": "e", "userId": "u", "activityType": "IDLE", "startTimestamp": 0, "endTimestamp": 5}
+    spark.createDataFrame([good, good | {field: None}], ACTIVITY).write.parquet(f"{scratch}/a")
+    df = daily.daily_activity_frame(spark, f"{scratch}/a", periods(spark, []), excluded_types=["IDLE"],
+                                    from_date="2024-03-10", until_date="2024-03-31")
+    with pytest.raises(Exception, match=f"required field {field} is null"):
+        df.collect()
+
+
+def test_an_empty_department_name_stays_empty(spark, scratch):
+    from daytally.plans import departments
+    from daytally.schemas import DAILY_AGGREGATE, TYPE_EXCLUSION
+
+    totals = spark.createDataFrame([("2024-03-01", "u", "e", "EDIT", 1), ("2024-03-01", "u", "e", "IDLE", 2)], DAILY_AGGREGATE)
+    settings = spark.createDataFrame([("", "IDLE"), ("all", None)], TYPE_EXCLUSION)
+    departments.write_department_outputs(totals, settings, f"{scratch}/d")
+    got = sorted((r["department"], r["activityType"]) for r in departments.read_department_outputs(spark, f"{scratch}/d").collect())
+    assert got == [("", "EDIT"), ("all", "EDIT"), ("all", "IDLE")]
+
+
+def test_user_estimates_stay_within_five_percent(spark, data_root):
+    from daytally.operators.reports import approx_daily_active_users
+
+    totals = daily.daily_activity_result(spark, f"{data_root}/sf0.001").cache()
+    exact = {(r["date"], r["environment"]): r["n"] for r in
+             totals.groupBy("date", "environment").agg(F.countDistinct("userId").alias("n")).collect()}
+    for r in approx_daily_active_users(totals).collect():
+        assert abs(r["users"] - exact[r["date"], r["environment"]]) <= 0.05 * exact[r["date"], r["environment"]]

@@ -9,9 +9,9 @@ from daytally.sinks import maintenance
 
 # The three rows of a round trip through the day layout.
 ROUND_TRIP = [
-    ("2023-10-12", "user1", "testEnv", "activityType1", 100),
-    ("2023-10-12", "user2", "testEnv2", "activityType2", 200),
-    ("2023-10-12", "user3", "testEnv3", "activityType3", 300),
+    ("2024-02-29", "ada", "atlas", "EDIT", 41),
+    ("2024-02-29", "bo", "birch", "READ", -7),
+    ("2024-02-29", "cy", "cedar", "SYNC", 960),
 ]
 
 
@@ -30,13 +30,13 @@ def files_per_day(spark, folder):
 def test_round_trip_in_one_file(spark, scratch):
     out = os.path.join(scratch, "out")
     sink.write_daily_partitioned(aggregates(spark, ROUND_TRIP), out)
-    assert files_per_day(spark, out) == {"year=2023/month=10/day=12": 1}
+    assert files_per_day(spark, out) == {"year=2024/month=02/day=29": 1}
     files = maintenance.list_data_files(spark, out)
     assert files[0].endswith(".snappy.parquet")
     one_file = spark.read.schema(DAILY_AGGREGATE).parquet(files[0])
     assert sorted(tuple(r) for r in one_file.collect()) == ROUND_TRIP
     back = sink.read_daily_folder(spark, out, with_partitions=True).collect()
-    assert {(r["year"], r["month"], r["day"]) for r in back} == {("2023", "10", "12")}
+    assert {(r["year"], r["month"], r["day"]) for r in back} == {("2024", "02", "29")}
 
 
 def test_overwrite_replaces_only_written_days(spark, scratch):
@@ -90,19 +90,42 @@ def test_compaction_keeps_rows_and_leaves_one_file_per_day(spark, scratch):
     assert sorted(tuple(r) for r in sink.read_daily_folder(spark, folder).collect()) == sorted(rows)
 
 
-def test_compaction_resumes_from_a_complete_stage(spark, scratch):
+def stored(spark, folder):
+    return sorted(tuple(r) for r in sink.read_daily_folder(spark, folder).collect())
+
+
+def test_a_stopped_compaction_is_finished_by_the_next_run(spark, scratch):
     folder = os.path.join(scratch, "rollups")
     rows = [("2024-03-%02d" % (i % 4 + 1), f"u{i}", "e", "t", i) for i in range(80)]
     _many_small_files(spark, folder, rows)
-    stage = maintenance._stage_path(spark, folder, "compact")
-    # A run that stopped after staging and after swapping one day: that day
-    # already holds its compacted file, the others still hold the old ones.
-    staged = sink.read_daily_folder(spark, folder)
-    sink.write_daily_partitioned(staged, stage)
-    sink.write_daily_partitioned(sink.read_daily_folder(spark, stage).where("date = '2024-03-01'"), folder)
+    dates = ["2024-03-01", "2024-03-02", "2024-03-03"]
+    run = maintenance.stage_days(spark, folder, dates, lambda df: df, files_per_day=1)
+    # Stopped between the two renames of one day; another one gets newer rows before the next run.
+    maintenance._move(spark, f"{folder}/year=2024/month=03/day=01", f"{run}/replaced/year=2024/month=03/day=01")
+    maintenance.upsert_days(spark, folder, aggregates(spark, [("2024-03-02", "new", "e", "t", 5)]))
+    maintenance.compact_daily_folder(spark.newSession(), folder)
+    assert set(files_per_day(spark, folder).values()) == {1}
+    want = [r for r in rows if r[0] != "2024-03-02"] + [("2024-03-02", "new", "e", "t", 5)]
+    assert stored(spark, folder) == sorted(want)
+
+
+def test_maintenance_never_brings_old_rows_back(spark, scratch):
+    folder = os.path.join(scratch, "rollups")
+    copied = [("2024-03-01", "u", "e", "t", 1)] * 2 + [("2024-03-02", "u", "e", "t", 2)] * 2
+    sink.write_daily_partitioned(aggregates(spark, copied), folder)
+    maintenance.repair_duplicates(spark, folder)
+    maintenance.upsert_days(spark, folder, aggregates(spark, [("2024-03-01", "u", "e", "t", 999)]))
+    sink.write_daily_partitioned(aggregates(spark, copied[2:3]), folder, mode="append")
+    maintenance.repair_duplicates(spark, folder)
+    assert stored(spark, folder) == [("2024-03-01", "u", "e", "t", 999), ("2024-03-02", "u", "e", "t", 2)]
+    sink.write_daily_partitioned(aggregates(spark, [("2024-03-01", "v", "e", "t", 3)]), folder, mode="append")
+    maintenance.compact_daily_folder(spark, folder)
+    maintenance.upsert_days(spark, folder, aggregates(spark, [("2024-03-01", "w", "e", "t", 4)]))
+    sink.write_daily_partitioned(aggregates(spark, [("2024-03-02", "v", "e", "t", 5)]), folder, mode="append")
     maintenance.compact_daily_folder(spark, folder)
+    want = [("2024-03-01", "w", "e", "t", 4), ("2024-03-02", "u", "e", "t", 2), ("2024-03-02", "v", "e", "t", 5)]
+    assert stored(spark, folder) == want
     assert set(files_per_day(spark, folder).values()) == {1}
-    assert sorted(tuple(r) for r in sink.read_daily_folder(spark, folder).collect()) == sorted(rows)
 
 
 def test_duplicate_repair_removes_exact_copies_only(spark, scratch):
@@ -161,11 +184,11 @@ def test_compaction_only_touches_days_with_several_files(spark, scratch):
     sink.write_daily_partitioned(aggregates(spark, big + small), folder, max_records_per_file=7)
     before = set(maintenance.list_data_files(spark, folder))
     untouched = {f for f in before if "day=02" in f}
-    assert maintenance.day_file_counts(spark, folder) == {"2024-03-01": 5, "2024-03-02": 1}
+    assert files_per_day(spark, folder) == {"year=2024/month=03/day=01": 5, "year=2024/month=03/day=02": 1}
     maintenance.compact_daily_folder(spark, folder)
     after = set(maintenance.list_data_files(spark, folder))
     assert untouched <= after
-    assert maintenance.day_file_counts(spark, folder) == {"2024-03-01": 1, "2024-03-02": 1}
+    assert set(files_per_day(spark, folder).values()) == {1}
     assert sorted(tuple(r) for r in sink.read_daily_folder(spark, folder).collect()) == sorted(big + small)
     maintenance.compact_daily_folder(spark, folder)
     assert set(maintenance.list_data_files(spark, folder)) == after
@@ -179,10 +202,10 @@ def test_a_hot_day_is_split_only_when_it_is_large(spark, scratch):
     df = aggregates(spark, rows)
     with conf(spark, **{"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB"}):
         adaptive = os.path.join(scratch, "adaptive")
-        sink.write_daily_partitioned(df, adaptive)
+        sink.write_daily_partitioned(df, adaptive, files_per_day=None)
         strict = os.path.join(scratch, "strict")
-        sink.write_daily_partitioned(df, strict, files_per_day=1)
-    assert maintenance.day_file_counts(spark, adaptive)["2024-03-01"] > 1
-    assert set(maintenance.day_file_counts(spark, strict).values()) == {1}
+        sink.write_daily_partitioned(df, strict)
+    assert files_per_day(spark, adaptive)["year=2024/month=03/day=01"] > 1
+    assert set(files_per_day(spark, strict).values()) == {1}
     for folder in (adaptive, strict):
         assert sorted(tuple(r) for r in sink.read_daily_folder(spark, folder).collect()) == sorted(rows)

@@ -118,7 +118,7 @@ def test_start_day_folders_are_pruned(spark, scratch):
     pruned = daily.daily_activity_frame(spark, root, table, from_date="2024-03-05", until_date="2024-03-07",
                                         start_day_folders=True)
     plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in plan and "make_date" in plan
+    assert "make_date(" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
     flat = daily.daily_activity_frame(spark, root, table, from_date="2024-03-05", until_date="2024-03-07")
     got = sorted(tuple(r) for r in pruned.collect())
     assert got == sorted(tuple(r) for r in flat.collect())
