@@ -1,45 +1 @@
-"""Column expressions: UTC day arithmetic, activity types and run-time guards."""
-
-from daytally.functions.columns import as_column, fail_when, required
-from daytally.functions.time import (
-    DAY_MS,
-    date_end_ms,
-    date_start_ms,
-    day_end_ms,
-    day_number,
-    day_number_to_text,
-    day_start_ms,
-    duration_ms,
-    strict_date,
-    utc_date_text,
-)
-from daytally.functions.types import (
-    DOCUMENTED_TYPES,
-    UNKNOWN_TYPE,
-    filled_type,
-    is_documented_type,
-    split_exclusion_setting,
-    type_is_kept,
-)
-
-__all__ = [
-    "DAY_MS",
-    "DOCUMENTED_TYPES",
-    "UNKNOWN_TYPE",
-    "as_column",
-    "date_end_ms",
-    "date_start_ms",
-    "day_end_ms",
-    "day_number",
-    "day_number_to_text",
-    "day_start_ms",
-    "duration_ms",
-    "fail_when",
-    "filled_type",
-    "is_documented_type",
-    "required",
-    "split_exclusion_setting",
-    "strict_date",
-    "type_is_kept",
-    "utc_date_text",
-]
+"""Column expressions: UTC day arithmetic, strict dates, activity types and run-time guards."""
