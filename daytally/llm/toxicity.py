@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from daytally.llm.tables import sample_by_id, word_count
+from daytally.llm.tables import sample_by_id
 
 # Letters of other scripts that look like a Latin one.
 LOOKALIKES = {
@@ -122,7 +122,9 @@ def train_toxicity(
     )
     sample = sample.persist()
     try:
-        totals = sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("texts"), F.sum(word_count(F.col("text"))).alias("words"))
+        # Distinct words of each text, as these are what is counted below.
+        distinct = F.size(F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+")))
+        totals = sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("texts"), F.sum(distinct).alias("words"))
         totals = {r["toxic"]: r for r in totals.collect()}
         model = ToxicityModel({}, frozenset())
         if 0 in totals and 1 in totals:
