@@ -11,10 +11,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.operators import exclusions, reports
+from daytally.operators.active_time import daily_active_time as active_time
 from daytally.operators.normalize import fill_activities
 from daytally.operators.periods import PeriodTable, prepare_test_periods
 from daytally.plans.daily import STANDARD_EXCLUDED_TYPES, daily_activity_result
-from daytally.plans.statements import CLASSIFIED, FILLED, IN_TEST, PERIODS, day_text, with_daily
+from daytally.plans.statements import CLASSIFIED, DAY, FILLED, IN_TEST, PERIODS, day_number, day_text, with_daily
 from daytally.sources import tables
 
 
@@ -67,6 +68,14 @@ def overlong_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.overlong_daily_totals(daily_activity_result(spark, tables_dir))
 
 
+def daily_active_time(
+    spark: SparkSession, tables_dir: str, excluded_types: Iterable[str] = STANDARD_EXCLUDED_TYPES
+) -> DataFrame:
+    """Time each user was active per day and environment, overlapping activities counted once."""
+    rows = tables.activities_table(spark, tables_dir, excluded_types=excluded_types)
+    return active_time(exclusions.keep_activities(rows, _periods(spark, tables_dir), excluded_types))
+
+
 def daily_environment_runtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily run time and active users per environment and type."""
     return reports.daily_environment_runtime(daily_activity_result(spark, tables_dir))
@@ -174,3 +183,21 @@ GROUP BY ALL"""
 UNMATCHED_TEST_ENVIRONMENTS_SQL = """
 SELECT DISTINCT userId, environment, activeFrom, activeUntil FROM test_environments t
 WHERE NOT EXISTS (SELECT 1 FROM activities a WHERE a.userId = t.userId AND a.environment = t.environment)"""
+
+# Cuts activities at midnight; a piece adds what reaches beyond all pieces that start earlier.
+DAILY_ACTIVE_TIME_SQL = with_daily(f"""
+, days AS (
+  SELECT userId, environment, startTimestamp, endTimestamp,
+         unnest(generate_series({day_number('startTimestamp')}, {day_number('endTimestamp - 1')})) AS d
+  FROM classified WHERE reason IS NULL AND endTimestamp > startTimestamp
+), pieces AS (
+  SELECT userId, environment, d, greatest(startTimestamp, d * {DAY}) AS a, least(endTimestamp, (d + 1) * {DAY}) AS b
+  FROM days
+), reached AS (
+  SELECT *, max(b) OVER (PARTITION BY userId, environment, d ORDER BY a, b
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+  FROM pieces
+)
+SELECT {day_text(f'd * {DAY}')} AS "date", userId, environment, CAST(sum(b - a) AS BIGINT) AS runTimeMs,
+       CAST(sum(greatest(0, b - greatest(a, coalesce(covered, a)))) AS BIGINT) AS activeMs
+FROM reached GROUP BY ALL""")

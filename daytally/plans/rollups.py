@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.functions.time import strict_date
 from daytally.operators.aggregates import daily_runtime as sum_daily_runtime
 from daytally.operators.aggregates import merge_daily_runtime as merge_tables
 from daytally.operators.aggregates import project_daily_aggregate as project
@@ -78,32 +79,31 @@ def stored_totals(rollups: DataFrame) -> DataFrame:
 def rollup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose stored total differs from a fresh run, on dates both sides cover.
 
-    The fresh result is written once to the shared folder because it is read
-    twice: for its keys and for its set of dates.
+    The fresh run reads only activities within the range of the stored dates.  Its
+    result is written once to the shared folder because it is read twice: for its
+    keys and for its set of dates.
     """
-    old = stored_totals(tables.activity_rollups_table(spark, tables_dir))
+    rollups = tables.activity_rollups_table(spark, tables_dir)
+    first, last = rollups.select(strict_date("date").cast("string").alias("d")).agg(F.min("d"), F.max("d")).first()
     new = materialize(
         spark,
-        daily_activity_result(spark, tables_dir).withColumnRenamed("runTimeMs", "newRunTimeMs"),
+        daily_activity_result(spark, tables_dir, from_date=first, until_date=last).withColumnRenamed("runTimeMs", "newRunTimeMs"),
         "fresh-daily-activity",
     )
     common_dates = materialize(
         spark,
-        tables.activity_rollups_table(spark, tables_dir)
-        .select("date")
-        .distinct()
-        .join(new.select("date").distinct(), "date"),
+        rollups.select("date").distinct().join(new.select("date").distinct(), "date"),
         "drift-dates",
     )
     # One row per day both sides cover: broadcast once its count is known small.
     if common_dates.count() <= MAX_BROADCAST_DATES:
         common_dates = F.broadcast(common_dates)
+    old = stored_totals(rollups.join(common_dates, "date", "left_semi"))
+    new = new.join(common_dates, "date", "left_semi")
     differing = old.join(new, list(DAILY_KEY), "full_outer").where(
         ~F.col("oldRunTimeMs").eqNullSafe(F.col("newRunTimeMs"))
     )
-    return differing.join(common_dates, "date", "left_semi").select(
-        *DAILY_KEY, "oldRunTimeMs", "newRunTimeMs"
-    )
+    return differing.select(*DAILY_KEY, "oldRunTimeMs", "newRunTimeMs")
 
 
 def upsert_daily_activity(spark: SparkSession, folder: str, tables_dir: str) -> None:

@@ -22,6 +22,9 @@ ACTIVITY = T.StructType(
 ACTIVITY_COLUMNS = [f.name for f in ACTIVITY.fields]
 REQUIRED_ACTIVITY_COLUMNS = ("environment", "userId", "startTimestamp")
 
+# An activity with the number of the delivery that brought it.
+DELIVERED_ACTIVITY = T.StructType([T.StructField("delivery", T.IntegerType(), True)] + ACTIVITY.fields)
+
 # A user's test environment with its first and last test day (yyyy-MM-dd, UTC).
 TEST_ENVIRONMENT = T.StructType(
     [
@@ -64,6 +67,9 @@ DAILY_AGGREGATE_FOLDER = T.StructType(
     DAILY_AGGREGATE.fields + [T.StructField(c, T.StringType(), True) for c in PARTITION_COLUMNS]
 )
 
+# What one delivery of activities adds to a day, in folders by day and delivery.
+DELIVERY_SHARE_FOLDER = T.StructType(DAILY_AGGREGATE_FOLDER.fields + [T.StructField("delivery", T.IntegerType(), True)])
+
 # Per-department job setting: a raw comma-separated list of excluded types.
 TYPE_EXCLUSION = T.StructType(
     [

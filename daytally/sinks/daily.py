@@ -33,6 +33,11 @@ def date_partition_columns(aggregates: DataFrame) -> DataFrame:
     )
 
 
+def day_folder(date: str) -> str:
+    """The folder of a ``yyyy-MM-dd`` date, relative to the root."""
+    return "/".join(f"{name}={part}" for name, part in zip(PARTITION_COLUMNS, date.split("-")))
+
+
 def _spread(files_per_day: int) -> Column:
     """A stable sub-day bucket: the same row always lands in the same bucket, so a
     retried task rewrites exactly the rows it wrote before."""

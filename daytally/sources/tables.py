@@ -115,6 +115,13 @@ def activities_table(spark: SparkSession, tables_dir: str, **kwargs) -> DataFram
     return scan_activities(spark, table_path(tables_dir, "activities"), **kwargs)
 
 
+def activity_deliveries_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities with their delivery; a null delivery fails like the other required fields."""
+    rows = spark.read.schema(schemas.DELIVERED_ACTIVITY).parquet(table_path(tables_dir, "activity_deliveries"))
+    delivery = required("delivery", "activity_deliveries: required field delivery is null").alias("delivery")
+    return rows.select(delivery, *[guarded(c) for c in schemas.ACTIVITY_COLUMNS])
+
+
 def test_environments_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_test_environments(spark, table_path(tables_dir, "test_environments"))
 
