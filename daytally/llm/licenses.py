@@ -56,25 +56,38 @@ EQUIVALENT = {
 _VERSION = re.compile(r" v(?=\d)")
 _POINT_ZERO = re.compile(r"(?<= )(\d+)(?: 0)+(?= )")
 _NO_WORD = re.compile(r"[\W_]+")
-_COPYRIGHT = re.compile(r"[\W_]*(?:copyright\b|\(c\)|©|all rights reserved)")
-
-
-def canonical(line: str) -> str:
-    """A line in lower case without punctuation and differences of spelling; empty for a copyright line."""
-    line = line.lower()
-    if _COPYRIGHT.match(line):
-        return ""
-    words = f" {_NO_WORD.sub(' ', line).strip()} "
+# Mark, years and holder, up to the end of the sentence or line, or to where the licence goes on.
+# A mark without a year or a name, as in "the above copyright notice", states nothing.
+_COPYRIGHT = re.compile(
+    r"""(?: (?i:\bcopyright\s*(?:\(c\)|©) | (?:\bcopyright|\(c\)|©)[\s,:]*(?:\d{4}\b|[<\[{](?:year|yyyy)) | ©)
+          | \bCopyright[ ](?:by[ ])?(?!Act|Holder|Law|Licen|Notice|Owner|Right|Statement)[A-Z] )
+        [^\r\n]*?
+        (?= [\r\n] | \Z
+          | (?<=\w\w)(?<!\bCo)(?<!\bDr)(?<!\bInc)(?<!\bJr)(?<!\bLtd)(?<!\bSt)(?<!\bCorp)\.\s
+          | (?i:\b(?:all\ rights\ reserved | everyone\ is | permission\ (?:is|to) | redistributions?\ (?:and|of) | this\ \w+\ is
+              | (?:licen[cs]ed|released|distributed|published|provided|(?:made\ )?available)\ under)\b) )""",
+    re.VERBOSE,
+)
+_RESERVED = re.compile(r"\ball\s+rights\s+reserved\b", re.IGNORECASE)
+
+
+def canonical(text: str) -> str:
+    """A text in lower case on one line, without copyright statements, punctuation and differences of spelling."""
+    text = _RESERVED.sub(" ", _COPYRIGHT.sub(" ", text))
+    words = f" {_NO_WORD.sub(' ', text.lower()).strip()} "
     for spelling, common in EQUIVALENT.items():
         words = words.replace(spelling, common)
     return _POINT_ZERO.sub(r"\1", _VERSION.sub(" ", words)).strip()
 
 
+def _digest(words: str) -> bytes:
+    return sha256(words.encode("utf-8", "surrogatepass")).digest()
+
+
 def digests(text: str | None) -> tuple[bytes, list[bytes]]:
     """Digest of the canonical form of the whole text, and of each line that has words."""
     lines = [words for line in (text or "").splitlines() if (words := canonical(line))]
-    hashed = [sha256(words.encode("utf-8", "surrogatepass")).digest() for words in lines]
-    return sha256(" ".join(lines).encode("utf-8", "surrogatepass")).digest(), hashed
+    return _digest(canonical(text or "")), [_digest(words) for words in lines]
 
 
 def known_digests(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
