@@ -10,33 +10,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.llm.license_texts import FULL_TEXTS
 from daytally.llm.tables import broadcast_if_small
 from daytally.llm.words import slices
 from daytally.session import materialize
 
-# Notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "This work is licensed under the Apache License, Version 2.0.",
-        "Released under the Apache License, Version 2.0.",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "This work is licensed under the MIT License.",
-    ],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Released under the BSD 3-Clause License."],
-    "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0."],
-    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0-only": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
+# Names of licences by SPDX identifier, each also read with "License" after it.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0", "Apache-2.0", "Apache Software License, Version 2.0"],
+    "MIT": ["MIT", "MIT/Expat", "Expat"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"],
+    "ISC": ["ISC"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0 (MPL 2.0)", "MPL 2.0"],
+    "GPL-2.0-only": ["GNU General Public License, version 2", "GNU GPL, version 2", "GPL, version 2", "GPL-2.0-only"],
+    "GPL-3.0-only": ["GNU General Public License, version 3", "GNU GPL, version 3", "GPL, version 3", "GPL-3.0-only"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License, version 2.1", "GNU LGPL, version 2.1", "LGPL, version 2.1", "LGPL-2.1-only"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "GNU LGPL, version 3", "LGPL, version 3", "LGPL-3.0-only"],
+    "AGPL-3.0-only": ["GNU Affero General Public License, version 3", "GNU AGPL, version 3", "AGPL, version 3", "AGPL-3.0-only"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "OFL 1.1"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal", "Creative Commons Zero 1.0"],
 }
+for _code, _name in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    NAMES[f"CC-{_code}-4.0"] = [
+        f"CC {_code} 4.0", f"CC {_code} 4.0 International", f"Creative Commons {_name} 4.0 International (CC {_code} 4.0)",
+    ]
+for _license in [name for name in NAMES if name.endswith("-only")]:
+    NAMES[_license.replace("-only", "-or-later")] = [
+        f"{name}{later}"
+        for name in NAMES[_license][:-1]
+        for later in (" or later", " or any later version", " or (at your option) any later version")
+    ] + [_license.replace("-only", "-or-later")]
+# What a notice says before the name.
+SUBJECTS = ["", "Code ", "Content ", "Text ", "It is ", "The code is ", "The source code is ", "The content is ", "The text is "]
+SUBJECTS += [
+    f"This {thing} is "
+    for thing in "article book code content dataset document file library material package page program project software text website work".split()
+]
+GRANTS = ["licensed", "released", "distributed", "published", "available", "made available", "provided"]
+TERMS = ["", "the ", "a ", "the terms of the "]
 
 # Spellings that mean the same, between blanks in lower case.
 EQUIVALENT = {
@@ -49,12 +64,16 @@ EQUIVALENT = {
     " non commercial ": " nc ",
     " sharealike ": " sa ",
     " share alike ": " sa ",
+    " noderivatives ": " nd ",
+    " no derivatives ": " nd ",
+    " gnu gpl ": " gnu general public license ",
     " gpl ": " gnu general public license ",
     " version ": " ",
     " https ": " http ",
 }
 _VERSION = re.compile(r" v(?=\d)")
 _POINT_ZERO = re.compile(r"(?<= )(\d+)(?: 0)+(?= )")
+_NAMED = re.compile(r"(?<= neither the name of ).{1,100}?(?= nor the names of )")
 _NO_WORD = re.compile(r"[\W_]+")
 # Mark, years and holder, up to the end of the sentence or line, or to where the licence goes on.
 # A mark without a year or a name, as in "the above copyright notice", states nothing.
@@ -72,11 +91,18 @@ _RESERVED = re.compile(r"\ball\s+rights\s+reserved\b", re.IGNORECASE)
 
 
 def canonical(text: str) -> str:
-    """A text in lower case on one line, without copyright statements, punctuation and differences of spelling."""
-    text = _RESERVED.sub(" ", _COPYRIGHT.sub(" ", text))
-    words = f" {_NO_WORD.sub(' ', text.lower()).strip()} "
+    """A text in lower case on one line, without copyright statements, punctuation and differences of spelling.
+
+    Whose name a licence protects makes no difference either.
+    """
+    lower = text.lower()
+    if "©" in lower or "copyright" in lower or "(c)" in lower or "reserved" in lower:
+        lower = _RESERVED.sub(" ", _COPYRIGHT.sub(" ", text)).lower()
+    words = f" {_NO_WORD.sub(' ', lower).strip()} "
     for spelling, common in EQUIVALENT.items():
         words = words.replace(spelling, common)
+    if " neither the name of " in words:
+        words = _NAMED.sub("the copyright holder", words)
     return _POINT_ZERO.sub(r"\1", _VERSION.sub(" ", words)).strip()
 
 
@@ -86,13 +112,27 @@ def _digest(words: str) -> bytes:
 
 def digests(text: str | None) -> tuple[bytes, list[bytes]]:
     """Digest of the canonical form of the whole text, and of each line that has words."""
-    lines = [words for line in (text or "").splitlines() if (words := canonical(line))]
-    return _digest(canonical(text or "")), [_digest(words) for words in lines]
+    lines = (text or "").splitlines()
+    hashed = [_digest(words) for line in lines if (words := canonical(line))]
+    return hashed[0] if hashed and len(lines) == 1 else _digest(canonical(text or "")), hashed
+
+
+def standard_digests() -> dict[str, str]:
+    """Licence by the digest, in hexadecimal, of its full text or of a notice: each lead-in with each name."""
+    leads = [canonical(f"{subject}{grant} under {terms}") for subject in SUBJECTS for grant in GRANTS for terms in TERMS]
+    known = {digest: license for license, texts in FULL_TEXTS.items() for digest in texts}
+    for license, names in NAMES.items():
+        for name in {canonical(f"{name}{end}") for name in names for end in ("", " License")}:
+            known |= {_digest(f"{lead} {name}").hex(): license for lead in leads}
+    return known
 
 
-def known_digests(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
+def known_digests(spark: SparkSession, notices: dict[str, list[str]] | None) -> DataFrame:
     """``digest`` and ``license`` of every known text."""
-    rows = {(bytearray(digests(text)[0]).hex(), license) for license, texts in notices.items() for text in texts}
+    if notices is None:
+        rows = set(standard_digests().items())
+    else:
+        rows = {(digests(text)[0].hex(), license) for license, texts in notices.items() for text in texts}
     return spark.createDataFrame(sorted(rows), "digest string, license string").withColumn("digest", F.unhex("digest"))
 
 
@@ -101,8 +141,8 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document with the licence that its whole text is, and those that single lines of it state.
 
-    ``notices`` lists the known texts by identifier, by default ``NOTICES``; pass
-    full licence texts to find these.  Texts are equal when their canonical forms
+    ``notices`` lists the known texts by identifier, by default the full texts of
+    common licences and the usual notices.  Texts are equal when their canonical forms
     are.  A null or empty text states no licence.  Rows with the same id share
     what either of them states.  Other columns of ``docs`` are not read.
 
@@ -125,7 +165,7 @@ def scan_licenses(
     ids = docs.select(F.col(id_col).alias("_id"))
     kind = docs.schema[id_col].dataType.simpleString()
     units = docs.select(id_col, text_col).mapInArrow(work, f"_of {kind}, whole boolean, digest binary")
-    known = known_digests(spark, NOTICES if notices is None else notices)
+    known = known_digests(spark, notices)
     found = units.join(broadcast_if_small(known), "digest").groupBy("_of").agg(
         F.min(F.when(F.col("whole"), F.col("license"))).alias("license"),
         F.array_sort(F.collect_set("license")).alias("stated"),
