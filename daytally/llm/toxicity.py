@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -98,7 +98,6 @@ def train_toxicity(
     label_col: str = "toxic",
     max_documents: int = 20_000,
     min_count: int = 5,
-    min_share: float = 0.03,
     min_odds: float = 5.0,
 ) -> ToxicityModel:
     """Learn the lexicon, its exceptions and the score's curve from labelled texts (1: toxic).
@@ -106,9 +105,9 @@ def train_toxicity(
     Of more than ``max_documents`` rows, about that many are used, taken by the
     hash of their id; rows without a label are ignored.  A beginning of three to
     twelve letters enters the lexicon when toxic texts hold it ``min_odds`` times
-    as often for each word as others do, and not only ``min_count`` times or in
-    ``min_share`` of the toxic texts; a word repeated in a text counts once.  Its
-    weight is the logarithm of these odds.  Of beginnings that extend
+    as often for each word as others do, at least ``min_count`` times and more
+    often than chance explains, however many toxic texts there are; a word
+    repeated in a text counts once.  Its weight is the logarithm of these odds.  Of beginnings that extend
     each other, those that explain the most stay.  A match with
     a neighbouring word is an exception when this phrase is found as many times,
     all of them in other texts.
@@ -124,15 +123,15 @@ def train_toxicity(
     try:
         # Distinct words of each text, as these are what is counted below.
         distinct = F.size(F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+")))
-        totals = sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("texts"), F.sum(distinct).alias("words"))
+        totals = sample.groupBy("toxic").agg(F.sum(distinct).alias("words"))
         totals = {r["toxic"]: r for r in totals.collect()}
         model = ToxicityModel({}, frozenset())
         if 0 in totals and 1 in totals:
             bad, good = totals[1]["words"], totals[0]["words"]
-            min_count = max(min_count, int(min_share * totals[1]["texts"]))
             odds = (F.col("bad") + 0.5) / (bad + 1) / ((F.col("good") + 0.5) / (good + 1))
             counts = _count(sample, lambda text: set(_words(text)), _beginnings).where(F.col("bad") >= min_count).withColumn("odds", odds)
-            found = counts.where(F.col("odds") >= min_odds).collect()
+            beyond_chance = _least_share(F.col("bad"), F.col("bad") + F.col("good")) > bad / max(1, bad + good)
+            found = counts.where((F.col("odds") >= min_odds) & beyond_chance).collect()
             weights = _lexicon({r["term"]: (r["bad"], r["odds"]) for r in found})
             phrases = _count(sample, _phrases(weights)).where((F.col("good") >= min_count) & (F.col("bad") == 0))
             model = ToxicityModel(weights, frozenset(r["term"] for r in phrases.collect()))
@@ -157,6 +156,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return docs.mapInArrow(work, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))
 
 
+def _least_share(part: Column, whole: Column, deviations: float = 3.0) -> Column:
+    """Lower end of Wilson's interval for the share that ``part`` of ``whole`` cases are a sample of."""
+    share, square = part / whole, deviations**2
+    spread = F.sqrt(share * (1 - share) / whole + square / (4 * whole * whole))
+    return (share + square / (2 * whole) - deviations * spread) / (1 + square / whole)
+
+
 def _words(text: str | None) -> list[str]:
     return fold(text).split()
 
