@@ -52,7 +52,7 @@ def split_exclusion_setting(setting) -> Column:
     the single item ``""`` and null gives no item at all.
     """
     s = as_column(setting)
-    without_trailing = F.regexp_replace(s, ",+$", "")
+    without_trailing = F.regexp_replace(s, r",+\z", "")  # $ would also match before a last line end
     empty = F.array().cast("array<string>")
     return (
         F.when(s.isNull(), empty)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.schemas import DAILY_AGGREGATE_COLUMNS, DAILY_AGGREGATE_FOLDER, PARTITION_COLUMNS
+from daytally.sinks.swaps import finish_stopped_runs
 
 
 def date_partition_columns(aggregates: DataFrame) -> DataFrame:
@@ -80,8 +81,10 @@ def write_daily_partitioned(
     ``mode="overwrite"`` replaces only the days present in ``aggregates``;
     ``mode="append"`` adds files.  ``files_per_day`` spreads each day over that
     many files, by default one; None splits only days larger than the advisory
-    partition size.  ``max_records_per_file`` caps each file's rows.
+    partition size.  ``max_records_per_file`` caps each file's rows.  Maintenance of
+    the folder that was stopped is finished first.
     """
+    finish_stopped_runs(aggregates.sparkSession, path)
     out = date_partition_columns(aggregates.select(*DAILY_AGGREGATE_COLUMNS))
     out = balance_by_date(out) if files_per_day is None else cluster_by_date(out, files_per_day)
     writer = (

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from daytally import schemas
 from daytally.functions.columns import fail_when
-from daytally.sinks.maintenance import path_exists
+from daytally.sinks.swaps import path_exists
 
 MAX_ATTEMPTS = 100
 
@@ -78,7 +78,7 @@ def parse_bodies(lookups: DataFrame) -> DataFrame:
     """
     body = F.trim(F.translate("body", "\t\r\n", "   "))
     whole = _is_whole_json(F.col("body"))
-    v = F.when(whole & body.startswith("{"), F.from_json("body", _BODY_SCHEMA))
+    v = F.when(whole & body.startswith("{"), F.from_json("body", _BODY_SCHEMA, {"allowSingleQuotes": "false"}))
     is_row = v.isNotNull()
     for name in _BODY_FIELDS:
         is_row = is_row & _member_is_string(v, name)
@@ -221,13 +221,21 @@ def _decides(status, body) -> bool:
     return isinstance(value, dict) and all(isinstance(value.get(k), str) for k in _BODY_FIELDS)
 
 
+def retry_waits(first_s: float, doubled_until_s: float) -> Iterator[float]:
+    """Seconds to wait before each repeated call: doubled up to a limit, then longer by the first wait each time."""
+    wait = first_s
+    while True:
+        yield wait
+        wait = wait * 2 if wait * 2 <= doubled_until_s else wait + first_s
+
+
 def fetch_lookups(
     users: DataFrame,
     transport: Transport,
     *,
     max_attempts: int = MAX_ATTEMPTS,
     first_wait_s: float = 5.0,
-    max_wait_s: float = 300.0,
+    doubled_until_s: float = 300.0,
     parallel_calls: int = 16,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
@@ -246,7 +254,7 @@ def fetch_lookups(
         for batch in batches:
             rows = []
             for user_id in batch["userId"]:
-                wait = first_wait_s
+                waits = retry_waits(first_wait_s, doubled_until_s)
                 for attempt in range(1, max_attempts + 1):
                     requested_at = pd.Timestamp.now(tz="UTC")
                     status, body = transport(user_id)
@@ -255,8 +263,7 @@ def fetch_lookups(
                     )
                     if _decides(status, body) or attempt == max_attempts:
                         break
-                    sleep(wait)
-                    wait = min(wait * 2, max_wait_s)
+                    sleep(next(waits))
             out = pd.DataFrame(
                 rows, columns=["request_id", "userId", "attempt", "status", "body", "requested_at"]
             )

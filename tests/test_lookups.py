@@ -1,6 +1,7 @@
 """Lookup decisions.  Every response body and user id below is made up for the test."""
 
 import datetime
+import itertools
 import os
 
 import pytest
@@ -81,6 +82,10 @@ def test_parse_bodies(spark):
     assert parsed["e"]["outcome"] == "row" and parsed["e"]["bodyUserId"] is None
 
 
+def test_every_wait_is_longer_than_the_one_before():
+    assert list(itertools.islice(lookups.retry_waits(5, 300), 9)) == [5, 10, 20, 40, 80, 160, 165, 170, 175]
+
+
 def test_dimension_fails_on_bad_resolved_dates(spark):
     rows = [("u", 1, 200, '{"environment": "x", "activeFrom": "2023-1-5", "activeUntil": "2023-01-09"}')]
     decisions = lookups.decide_lookups(attempts(spark, rows))
@@ -199,6 +204,16 @@ BODIES = [
     ('{"environment": "a", "environment": "b", "activeFrom": "2024-01-01", "activeUntil": "2024-01-02"}', True),
     ('{"environment": "a", "activeFrom": NaN, "activeUntil": "2024-01-02"}', False),
     ('{"environment": "a", "activeFrom": 20240101, "activeUntil": "2024-01-02"}', False),
+    ('{"environment": 5, %s' % GOOD[1:] % "u", True),
+    ('%s, "environment": 5}' % (GOOD % "u")[:-1], False),
+    ('%s, "more": [1, {"a": null}]}' % (GOOD % "u")[:-1], True),
+    ('%s, "more": 01}' % (GOOD % "u")[:-1], False),
+    ("%s,}" % (GOOD % "u")[:-1], False),
+    ((GOOD % "u").replace('"', "'"), False),
+    ("%s, 'more': 1}" % (GOOD % "u")[:-1], False),
+    ("{environment: 1, %s" % (GOOD % "u")[1:], False),
+    ("'null'", False),
+    ("{}", False),
     ('"null"', False),
     ("[null]", False),
     ("", False),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daytally.schemas import DAILY_AGGREGATE
 from daytally.sinks import daily as sink
-from daytally.sinks import maintenance
+from daytally.sinks import maintenance, swaps
 
 # The three rows of a round trip through the day layout.
 ROUND_TRIP = [
@@ -101,7 +101,7 @@ def test_a_stopped_compaction_is_finished_by_the_next_run(spark, scratch):
     dates = ["2024-03-01", "2024-03-02", "2024-03-03"]
     run = maintenance.stage_days(spark, folder, dates, lambda df: df, files_per_day=1)
     # Stopped between the two renames of one day; another one gets newer rows before the next run.
-    maintenance._move(spark, f"{folder}/year=2024/month=03/day=01", f"{run}/replaced/year=2024/month=03/day=01")
+    swaps.move(spark, f"{folder}/year=2024/month=03/day=01", f"{run}/replaced/year=2024/month=03/day=01")
     maintenance.upsert_days(spark, folder, aggregates(spark, [("2024-03-02", "new", "e", "t", 5)]))
     maintenance.compact_daily_folder(spark.newSession(), folder)
     assert set(files_per_day(spark, folder).values()) == {1}
@@ -109,6 +109,31 @@ def test_a_stopped_compaction_is_finished_by_the_next_run(spark, scratch):
     assert stored(spark, folder) == sorted(want)
 
 
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_a_write_after_a_stop_between_the_renames_of_a_day_loses_nothing(spark, scratch, write):
+    folder = os.path.join(scratch, "rollups")
+    old, new = [("2024-03-01", u, "e", "t", 1) for u in "ab"], ("2024-03-01", "c", "e", "t", 1)
+    _many_small_files(spark, folder, old * 8)
+    day = "year=2024/month=03/day=01"
+    run = maintenance.stage_days(spark, folder, ["2024-03-01"], lambda df: df.distinct(), files_per_day=1)
+    swaps.move(spark, f"{folder}/{day}", f"{run}/replaced/{day}")
+    if write == "append":
+        sink.write_daily_partitioned(aggregates(spark, [new]), folder, mode="append")
+    else:
+        maintenance.upsert_days(spark, folder, aggregates(spark, [new]))
+    maintenance.compact_daily_folder(spark, folder)
+    assert stored(spark, folder) == ([*old, new] if write == "append" else [new])
+
+
+def test_a_day_that_a_change_empties_goes(spark, scratch):
+    folder = os.path.join(scratch, "rollups")
+    rows = [(f"2024-03-0{d}", "u", "e", "t", d) for d in (1, 2)]
+    sink.write_daily_partitioned(aggregates(spark, rows), folder)
+    run = maintenance.stage_days(spark, folder, ["2024-03-01", "2024-03-02"], lambda df: df.where("runTimeMs = 2"), files_per_day=1)
+    swaps.swap_days(spark, folder, run)
+    assert stored(spark, folder) == rows[1:]
+
+
 def test_maintenance_never_brings_old_rows_back(spark, scratch):
     folder = os.path.join(scratch, "rollups")
     copied = [("2024-03-01", "u", "e", "t", 1)] * 2 + [("2024-03-02", "u", "e", "t", 2)] * 2

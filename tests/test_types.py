@@ -16,6 +16,7 @@ SETTINGS = [
     ("compliance", "SPECIAL,,ADDITIONAL"),
     ("ops", ","),
     ("lead", ",ACTIVE"),
+    ("pasted", "IDLE,\n"),
 ]
 EXPECTED_SETS = {
     "marketing": ["IDLE"],
@@ -27,6 +28,7 @@ EXPECTED_SETS = {
     "compliance": ["SPECIAL", "", "ADDITIONAL"],
     "ops": [],
     "lead": ["", "ACTIVE"],
+    "pasted": ["IDLE", "\n"],
 }
 
 
