@@ -16,7 +16,7 @@ from daytally.functions.columns import fail_when
 from daytally.functions.time import date_end_ms, date_start_ms, strict_date
 from daytally.functions.types import parse_exclusion_setting
 from daytally.operators.exclusions import exclude_activity_types
-from daytally.operators.periods import PERIOD_COLUMNS, prepare_test_periods
+from daytally.operators.periods import PERIOD_COLUMNS, PeriodTable, prepare_test_periods
 from daytally.plans.daily import STANDARD_EXCLUDED_TYPES, run_daily_activity_job
 from daytally.session import work_path
 from daytally.sinks.daily import read_daily_folder
@@ -191,18 +191,22 @@ def run_service_job(
     run_daily_activity_job(spark, activities_path, periods, output_path, excluded_types=excluded)
 
 
+def periods_from_lookups(spark: SparkSession, tables_dir: str, excluded_types: Iterable[str]) -> PeriodTable:
+    """The test periods of the users the job needs, from the resolved lookup answers."""
+    decisions = decisions_table(spark, tables.env_lookups_table(spark, tables_dir))
+    periods_path = work_path(spark, "needed-test-periods")
+    activities = tables.activities_table(spark, tables_dir)
+    needed_periods(activities, decisions, excluded_types).write.parquet(periods_path)
+    return prepare_test_periods(spark.read.parquet(periods_path))
+
+
 def daily_activity_job_from_lookups(
     spark: SparkSession, tables_dir: str, excluded_types: Iterable[str] = STANDARD_EXCLUDED_TYPES
 ) -> DataFrame:
     """The daily job with test periods taken from the resolved lookup answers."""
-    activities_path = tables.table_path(tables_dir, "activities")
-    decisions = decisions_table(spark, tables.env_lookups_table(spark, tables_dir))
-    periods_path = work_path(spark, "needed-test-periods")
-    needed_periods(
-        tables.scan_activities(spark, activities_path), decisions, excluded_types
-    ).write.parquet(periods_path)
-    periods = prepare_test_periods(spark.read.parquet(periods_path))
+    periods = periods_from_lookups(spark, tables_dir, excluded_types)
     out = work_path(spark, "daily-activity-from-lookups")
+    activities_path = tables.table_path(tables_dir, "activities")
     run_daily_activity_job(spark, activities_path, periods, out, excluded_types=excluded_types)
     return read_daily_folder(spark, out)
 

@@ -67,6 +67,16 @@ DAILY_AGGREGATE_FOLDER = T.StructType(
     DAILY_AGGREGATE.fields + [T.StructField(c, T.StringType(), True) for c in PARTITION_COLUMNS]
 )
 
+# A mergeable summary of the users of a day and environment.
+USER_SKETCH_FOLDER = T.StructType(
+    [
+        T.StructField("date", T.StringType(), True),
+        T.StructField("environment", T.StringType(), True),
+        T.StructField("users", T.BinaryType(), True),
+    ]
+    + [T.StructField(c, T.StringType(), True) for c in PARTITION_COLUMNS]
+)
+
 # What one delivery of activities adds to a day, in folders by day and delivery.
 DELIVERY_SHARE_FOLDER = T.StructType(DAILY_AGGREGATE_FOLDER.fields + [T.StructField("delivery", T.IntegerType(), True)])
 
