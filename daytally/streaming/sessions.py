@@ -9,7 +9,6 @@ anything.  Folders with lower numbers may be deleted.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterable
 
@@ -46,15 +45,14 @@ def sessions_of(kept: DataFrame, pause_ms: int = HALF_HOUR_MS) -> DataFrame:
 
 def read_sessions(spark: SparkSession, folder: str, before_batch: int | None = None) -> DataFrame:
     """The current sessions, or those before a batch: userId, startMs, endMs, records."""
-    latest: dict[str, int] = {}
-    files = spark.read.schema(SESSION).parquet(folder).inputFiles() if path_exists(spark, folder) else []
-    for date, batch in (re.search(r"/date=([^/]+)/batch=(\d+)/", file).groups() for file in files):
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], SESSION)
+    stored, latest = spark.read.schema(f"{SESSION}, date string, batch long").parquet(folder), {}
+    for date, batch in (re.search(r"/date=([^/]+)/batch=(\d+)/", file).groups() for file in stored.inputFiles()):
         if before_batch is None or int(batch) < before_batch:
             latest[date] = max(int(batch), latest.get(date, 0))
-    if not latest:
-        return spark.createDataFrame([], SESSION)
-    paths = [os.path.join(folder, f"date={date}", f"batch={batch}") for date, batch in sorted(latest.items())]
-    return spark.read.schema(SESSION).parquet(*paths).where("userId IS NOT NULL")
+    current = F.concat_ws("/", "date", "batch").isin([f"{date}/{batch}" for date, batch in latest.items()])
+    return stored.where(current & F.col("userId").isNotNull()).select(*SESSION_COLUMNS)
 
 
 def add_to_sessions(kept: DataFrame, folder: str, batch: int, pause_ms: int = HALF_HOUR_MS) -> None:
