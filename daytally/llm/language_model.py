@@ -1,308 +1,200 @@
-"""Score texts with a backoff n-gram model that runs as an automaton."""
+"""Score texts with a backoff n-gram model of the whole corpus, run as an automaton.
+
+Every n-gram of up to three words that occurs in the training texts is in the
+model, however rare and however large the corpus.  No machine has to hold it: it
+lies in shards by n-gram, and each task gets the states and arcs that its own
+texts can reach.
+"""
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.llm.files import store_and_path
 from daytally.llm.words import slices, word_numbers
-from daytally.session import materialize
+from daytally.session import work_path
+
+SLICE_BYTES = 8 << 20
+SHARD_BYTES = 12 << 20
+# The end of a text, which is also what comes before its first word.
+END = np.uint64(0x9E3779B97F4A7C15)
+# An n-gram's key is a hash of its words that keeps their number in the last two bits.
+ORDER_BITS = np.uint64(3)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of whole numbers over all 64 of them."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+class Slice:
+    """Some texts in one line, an END before, between and after them, and the n-grams that end at each token."""
+
+    def __init__(self, texts: pa.Array):
+        words, numbers, starts = word_numbers(texts)
+        hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False)) if len(words) else np.empty(0, np.uint64)
+        line = np.insert(hashes[numbers], starts, END)
+        self.size = np.diff(starts) + 1  # tokens of each text, its END among them
+        self.first = np.insert(line == END, 0, False)[1:-1]  # whether a token follows an END
+        two = _mixed(line[:-1]) + line[1:]
+        three = _mixed(np.insert(two, 0, END)[:-1]) + line[1:]
+        keys = [_mixed(x) & ~ORDER_BITS | np.uint64(n) for n, x in enumerate((line[1:], two, three), 1)]
+        self.keys, self.place = np.unique(np.concatenate([keys[0], keys[1], keys[2][~self.first]]), return_inverse=True)
+
+    def counts_in(self, learns: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the texts that the model learns from."""
+        counted = np.repeat(learns, self.size)
+        counted = np.concatenate([counted, counted, counted[~self.first]])
+        return np.bincount(self.place[counted], minlength=len(self.keys))
+
+    def by_token(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The values of the keys of one, two and three words that end at each token; 0 where a text has no third."""
+        n = len(self.first)
+        three = np.zeros(n, dtype=values.dtype)
+        three[~self.first] = values[self.place[2 * n :]]
+        return values[self.place[:n]], values[self.place[n : 2 * n]], three
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, first all their highest bytes, then the next: sorted or small ones compress well like this."""
+    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-# Symbols besides the frequent words, which follow: the end of a text, which is
-# also what comes before its first word, and any word that is not frequent.
-END, RARE = 0, 1
-# An n-gram of up to three symbols as one number.
-SYMBOL_BITS = 20
-MAX_ORDER = 3
-NAMES = ["_row", "_id", "word", "n", "n_known", "base_score", "score"]
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+
+def _count_shard(table: pa.Table) -> pa.Table:
+    """Add up the counts of a shard's keys over all slices, and give each slice those of its own keys."""
+    keys = [_unpack(packed.as_py()) for packed in table["keys"]]
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(place, weights=np.concatenate([_unpack(packed.as_py()) for packed in table["counts"]])).astype(np.uint64)
+    answers = np.split(counts[place], np.cumsum([len(k) for k in keys])[:-1])
+    words = counts[distinct & ORDER_BITS == 1]
+    # The shard's totals go with its first row.
+    totals = [[int(x), *[0] * (len(keys) - 1)] for x in (words.sum(), np.count_nonzero(words))]
+    columns = [table["slice"], table["shard"], pa.array([_pack(a) for a in answers], pa.binary()), *totals]
+    return pa.table(columns, ["slice", "shard", "counts", "tokens", "distinct"])
 
 
-@dataclass
 class Automaton:
-    """States are the n-grams that others continue; state 0 is the empty one.
+    """The states and arcs that a slice's texts can reach, one entry for each token.
 
-    ``arcs`` leads from state * symbols + symbol to (next state, log10
-    probability).  A state without an arc for a symbol fails over to the state
-    of its n-gram without the first word, at the cost of its backoff weight.
+    A state is an n-gram of up to two words that occurs in training.  It has an arc
+    for each word that follows it there.  For any other word it fails over to the
+    state without its first word, at the cost of its failure weight.  An n-gram's
+    chance mixes its share of its context's count with the chance after the
+    shorter context, which counts as ``prior`` more occurrences.
     """
 
-    symbols: int
-    arcs: dict[int, tuple[int, float]] = field(default_factory=dict)
-    failure: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    start: int = 0
-
-    def score(self, text: list[int]) -> float:
-        """Log10 probability of a text's symbols, by one traversal from left to right."""
-        arcs, failure, backoff, symbols = self.arcs, self.failure, self.backoff, self.symbols
-        state, total = self.start, 0.0
-        for symbol in text:
-            arc = arcs.get(state * symbols + symbol)
-            while arc is None:
-                total += backoff[state]
-                state = failure[state]
-                arc = arcs.get(state * symbols + symbol)
-            state = arc[0]
-            total += arc[1]
+    def __init__(self, part: Slice, counts: np.ndarray, tokens: int, distinct: int, prior: float):
+        one, two, three = part.by_token(counts.astype(np.float64))
+        ends = float(one[np.cumsum(part.size) - 1][0]) if len(part.size) else 0.0
+        before = np.where(part.first, ends, np.insert(one, 0, 0.0)[:-1])  # how often the word before occurs
+        pair_before = np.where(part.first, 0.0, np.insert(two, 0, 0.0)[:-1])
+        self.known = one > 0
+        chance = (one + 1) / (tokens + distinct + 1)
+        self.arc_1 = np.log10(chance)
+        chance = (two + prior * chance) / (before + prior)
+        self.arc_2 = np.where(two > 0, np.log10(chance), np.nan)
+        self.arc_3 = np.where(three > 0, np.log10((three + prior * chance) / (pair_before + prior)), np.nan)
+        self.fail_1 = np.log10(prior / (before + prior))
+        self.fail_2 = np.log10(prior / (pair_before + prior))
+
+    def score(self, start: int, end: int) -> float:
+        """Log10 probability of the tokens of a text, by one traversal from left to right."""
+        steps = zip(*(x[start:end].tolist() for x in (self.arc_3, self.arc_2, self.arc_1, self.fail_2, self.fail_1, self.known)))
+        state, total = 1, 0.0  # the state's number of words; a text starts after an END
+        for arc_3, arc_2, arc_1, fail_2, fail_1, known in steps:
+            if state == 2:
+                if arc_3 == arc_3:  # not so for nan: no such arc
+                    total += arc_3
+                    continue
+                total += fail_2
+                state = 1
+            if state == 1:
+                if arc_2 == arc_2:
+                    total += arc_2
+                    state = 2
+                    continue
+                total += fail_1
+            total += arc_1
+            state = 1 if known else 0
         return total
 
 
-def build_automaton(symbols: int, counts: list[dict[tuple[int, ...], int]], discount: float = 0.5) -> Automaton:
-    """Smooth n-gram counts, shortest first, into an automaton.
+def _numbered_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for part in slices(batch, 1, SLICE_BYTES):
+            yield number, part
+            number += 1
 
-    A kept n-gram has its count less ``discount``, divided by its context's
-    count.  What this leaves goes to the other symbols in proportion to their
-    probability after the shorter context, so that each state's sum is one.
-    ``counts[0]`` must hold every symbol.
-    """
-    total = sum(counts[0].values())
-    chance: dict[tuple[int, ...], float] = {gram: n / total for gram, n in counts[0].items()}
-    contexts = {gram[:-1] for grams in counts[1:] for gram in grams}
-    states = {(): 0} | {gram: i for i, gram in enumerate(sorted(contexts, key=lambda g: (len(g), g)), 1)}
-    weight: dict[tuple[int, ...], float] = {}
-
-    def after(context: tuple[int, ...], symbol: int) -> float:
-        factor = 1.0
-        while (found := chance.get((*context, symbol))) is None:
-            factor *= weight.get(context, 1.0)
-            context = context[1:]
-        return factor * found
-
-    for shorter, grams in zip(counts, counts[1:]):
-        kept, lower = Counter(), Counter()
-        for gram, n in grams.items():
-            context = gram[:-1]
-            p = (n - discount) / shorter[context]
-            kept[context] += p
-            lower[context] += after(context[1:], gram[-1])
-            chance[gram] = p
-        for context, p in kept.items():
-            weight[context] = max(1 - p, 1e-12) / max(1 - lower[context], 1e-12)
-
-    def longest_state(gram: tuple[int, ...]) -> int:
-        while gram not in states:
-            gram = gram[1:]
-        return states[gram]
-
-    made = Automaton(symbols, {}, [0] * len(states), [0.0] * len(states))
-    for gram, state in states.items():
-        if gram:
-            made.failure[state] = longest_state(gram[1:])
-            made.backoff[state] = float(np.log10(weight.get(gram, 1.0)))
-    for gram, p in chance.items():
-        if gram[:-1] in states:
-            made.arcs[states[gram[:-1]] * symbols + gram[-1]] = (longest_state(gram), float(np.log10(p)))
-    made.start = longest_state((END,))
-    return made
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Counts of the training tokens: words, and one END for each text."""
-
-    rare: DataFrame  # word, count
-    words: pa.Array  # the frequent ones
-    counts: np.ndarray  # by symbol
-    tokens: int
-    distinct: int
-    rare_distinct: int
-    rare_once: int
-
-
-def symbols_of(words: pa.Array, frequent: pa.Array) -> np.ndarray:
-    """The symbol of each word."""
-    place = pc.fill_null(pc.index_in(words, value_set=frequent), -1).to_numpy(zero_copy_only=False)
-    return np.where(place >= 0, place + 2, RARE).astype(np.int64)
-
-
-def count_words(training: DataFrame, text_col: str, min_share: float) -> Vocabulary:
-    """Count the tokens of all texts.  Words that make up ``min_share`` of them are frequent: 1 / min_share at most."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 0):
-                words, numbers, _ = word_numbers(part.column(0))
-                n = np.append(np.bincount(numbers, minlength=len(words)), part.num_rows)
-                words = pa.concat_arrays([words, pa.nulls(1, words.type)])  # null: END
-                yield pa.record_batch([words.filter(pa.array(n > 0)), pa.array(n[n > 0])], ["word", "n"])
-
-    spark = training.sparkSession
-    parts = training.select(text_col).mapInArrow(work, "word string, n long")
-    counts = materialize(spark, parts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, distinct = (value or 0 for value in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    ends = counts.where("word IS NULL").first()
-    words = counts.where("word IS NOT NULL")
-    is_frequent = F.col("n") >= F.lit(min_share * tokens)
-    frequent = words.where(is_frequent).orderBy(F.desc("n"), "word").toArrow()
-    rare = words.where(~is_frequent).withColumnRenamed("n", "count")
-    seen, once, total = rare.agg(F.count("word"), F.count_if(F.col("count") == 1), F.sum("count")).first()
-    by_symbol = np.concatenate([[ends["n"] if ends else 0, total or 0], frequent["n"].to_numpy()]).astype(np.int64)
-    listed = frequent["word"].combine_chunks().cast(pa.large_string())
-    return Vocabulary(rare, listed, by_symbol, tokens, distinct, seen, once)
-
-
-def _member(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    place = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
-    return known[place] == keys if len(known) else np.zeros(len(keys), bool)
-
-
-def _ngram_keys(line: np.ndarray, order: int) -> np.ndarray:
-    """The n-grams that start at each place of a line of symbols, as numbers."""
-    keys = line[: len(line) - order + 1].copy()
-    for i in range(1, order):
-        keys = keys << SYMBOL_BITS | line[i : len(line) - order + 1 + i]
-    return keys
-
-
-def count_ngrams(
-    training: DataFrame, text_col: str, vocabulary: Vocabulary, shorter: np.ndarray, order: int, min_count: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of ``order`` symbols that occur ``min_count`` times in all texts, and their counts.
-
-    Both shorter n-grams that one is made of occur at least as often, so only
-    n-grams made of ``shorter`` ones are counted.
-    """
-    context = training.sparkSession.sparkContext
-    shared = context.broadcast((vocabulary.words, shorter))
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shorter = shared.value
-        for batch in batches:
-            for part in slices(batch, 0):
-                distinct, numbers, starts = word_numbers(part.column(0))
-                symbols = symbols_of(distinct, words)[numbers]
-                # One line for all texts, an END before, between and after them.
-                line = np.insert(symbols, starts, END)
-                frequent = _member(_ngram_keys(line, order - 1), shorter)
-                counted = frequent[:-1] & frequent[1:]
-                for i in range(1, order - 1):  # none reaches from one text into the next
-                    counted &= line[i : len(line) - order + 1 + i] != END
-                keys, n = np.unique(_ngram_keys(line, order)[counted], return_counts=True)
-                yield pa.record_batch([pa.array(keys), pa.array(n)], ["key", "n"])
-
-    found = training.select(text_col).mapInArrow(work, "key long, n long")
-    kept = found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= F.lit(min_count)).toArrow()
-    shared.unpersist()
-    keys, n = kept["key"].to_numpy(), kept["n"].to_numpy()
-    return keys[np.argsort(keys)], n[np.argsort(keys)]
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    vocabulary: Vocabulary
-    automaton: Automaton
-
-
-def train_language_model(
-    training: DataFrame,
-    text_col: str = "text",
-    order: int = 3,
-    word_share: float = 1e-6,
-    ngram_share: float = 1e-5,
-) -> LanguageModel:
-    """Learn a backoff model of up to three words from all texts.
-
-    Frequent words, those that make up ``word_share`` of the tokens, are symbols
-    of their own; all others share one symbol and divide its probability by
-    their counts.  N-grams that make up ``ngram_share`` of the tokens are kept.
-    Both shares bound the automaton, however large the corpus: there can be no
-    more than 1 / share words or n-grams of one order with such a share.
-    """
-    if not 1 <= order <= MAX_ORDER or 1 / word_share + 2 > 1 << SYMBOL_BITS:
-        raise ValueError("the order must be 1 to 3 and the share of a frequent word at least 1e-6")
-    vocabulary = count_words(training, text_col, word_share)
-    # One more for a word never seen, which is as rare as any.
-    unigrams = {(i,): int(n) + (i == RARE) for i, n in enumerate(vocabulary.counts) if n or i == RARE}
-    unigrams.setdefault((END,), 1)
-    counts = [unigrams]
-    min_count = max(2.0, ngram_share * vocabulary.tokens)
-    kept = np.flatnonzero(vocabulary.counts >= min_count)
-    for n in range(2, order + 1):
-        kept, found = count_ngrams(training, text_col, vocabulary, kept, n, min_count)
-        mask = (1 << SYMBOL_BITS) - 1
-        symbols = zip(*((kept >> SYMBOL_BITS * i & mask).tolist() for i in reversed(range(n))))
-        counts.append(dict(zip(symbols, found.tolist())))
-    return LanguageModel(vocabulary, build_automaton(len(vocabulary.counts), counts))
-
-
-def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document with the log10 probability of its whole text.
-
-    The automaton reads the symbols of a text and its END.  Rare words, whose
-    number is not bounded, meet their counts in a join, once for each text that
-    has them.  base_score is that of a plain model, where a token with count c
-    has the probability (c + 1) / (tokens + distinct + 1).
-
-    A null text counts as empty and has only its END.  Repeated rows get a row
-    each.  Other columns of ``docs`` are not read.
-
-    Returns ``id_col``, n_tokens, n_known (tokens seen in training),
-    train_tokens, base_score, score.
+
+def score_texts(
+    docs: DataFrame, learns: Column | None = None, id_col: str = "doc_id", text_col: str = "text", prior: float = 2.0
+) -> DataFrame:
+    """Log10 probability of each whole text under a model of those where ``learns`` holds (by default all).
+
+    The texts are read twice.  First each slice of them sends its distinct n-grams,
+    with their counts in training, to the shards, which add them up and send back
+    the totals.  Then every slice builds its part of the automaton from these and
+    its texts pass through it.  ``docs`` must give the same rows in the same order
+    both times, as tables of files do; the job fails if it does not.
+
+    Words are what blanks, tabs and line ends separate, A-Z in lower case.
+    base_score is that of a plain model, where a token with count c has the
+    probability (c + 1) / (tokens + distinct + 1).  A null text counts as empty and
+    has only its END; a null in ``learns`` counts as false.  Repeated rows get a row each.
+    Other columns of ``docs`` are not read.
+
+    Returns ``id_col``, n_tokens, n_known (tokens seen in training), train_tokens,
+    base_score, score.
     """
     spark = docs.sparkSession
-    vocabulary = model.vocabulary
-    shared = spark.sparkContext.broadcast((vocabulary.words, vocabulary.counts, model.automaton))
-    everything = vocabulary.tokens + vocabulary.distinct + 1
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, automaton = shared.value
-        base = np.log10((counts + 1) / everything)
-        base[RARE] = 0.0  # added after the join
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for part in slices(batch, 1):
-                distinct, numbers, starts = word_numbers(part.column(1))
-                symbols = symbols_of(distinct, words)[numbers]
-                rare = symbols == RARE
-                rows, size = np.arange(row, row + part.num_rows), np.diff(starts)
-                row += part.num_rows
-                score = [automaton.score([*symbols[a:b].tolist(), END]) for a, b in zip(starts, starts[1:])]
-                summed = np.concatenate([[0.0], np.cumsum(base[symbols])])
-                rare_before = np.concatenate([[0], np.cumsum(rare)])
-                known = size - np.diff(rare_before[starts]) + int(counts[END] > 0)
-                plain = np.diff(summed[starts]) + base[END]
-                columns = [rows, part.column(0), pa.nulls(part.num_rows, pa.string()), size + 1, known, plain, score]
-                yield pa.record_batch([pa.array(c) if not isinstance(c, pa.Array) else c for c in columns], NAMES)
-                place = np.repeat(np.arange(part.num_rows), size)[rare]
-                pairs, n = np.unique(place << 32 | numbers[rare], return_counts=True)
-                zeros = np.zeros(len(pairs))
-                columns = [rows[pairs >> 32], pa.nulls(len(pairs), part.column(0).type)]
-                columns += [distinct.take(pa.array(pairs & 0xFFFFFFFF)).cast(pa.string()), n, zeros.astype(int), zeros, zeros]
-                yield pa.record_batch([pa.array(c) if not isinstance(c, pa.Array) else c for c in columns], NAMES)
-
+    rows = docs.select(id_col, text_col, F.coalesce(F.lit(True) if learns is None else learns, F.lit(False)).alias("_learns"))
+    shards = 1 + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // SHARD_BYTES
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in _numbered_slices(batches):
+            part = Slice(batch.column(1))
+            counts = part.counts_in(batch.column(2).to_numpy(zero_copy_only=False))
+            shard = ((part.keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+            bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+            asked = [[_pack(x[a:b]) for a, b in zip(bounds, bounds[1:])] for x in (part.keys, counts)]
+            names = ["slice", "shard", "keys", "counts"]
+            yield pa.record_batch([pa.array([number] * (len(bounds) - 1)), shard[bounds[:-1]], *asked], names)
+
+    asked = rows.mapInArrow(ask, "slice long, shard long, keys binary, counts binary")
+    counted = asked.groupBy("shard").applyInArrow(_count_shard, "slice long, shard long, counts binary, tokens long, distinct long")
+    path = work_path(spark, "ngram-counts")
+    counted.repartition("slice").write.partitionBy("slice").parquet(path)
+    tokens, distinct = (x or 0 for x in spark.read.schema("tokens long, distinct long").parquet(path).agg(F.sum("tokens"), F.sum("distinct")).first())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = store_and_path(path)
+        for number, batch in _numbered_slices(batches):
+            part = Slice(batch.column(1))
+            answers = pq.read_table(f"{root}/slice={number}", filesystem=store, columns=["shard", "counts"], partitioning=None)
+            counts = np.concatenate([_unpack(packed.as_py()) for packed in answers.sort_by("shard")["counts"]])
+            if len(counts) != len(part.keys):
+                raise ValueError("the texts came in another order when read again; write them to a table first")
+            automaton = Automaton(part, counts, tokens, distinct, prior)
+            bounds = np.concatenate([[0], np.cumsum(part.size)])
+            scores = [automaton.score(a, b) for a, b in zip(bounds, bounds[1:])]
+            known, base = (np.add.reduceat(x, bounds[:-1]) for x in (automaton.known.astype(np.int64), automaton.arc_1))
+            yield pa.record_batch([batch.column(0), part.size, known, np.full(len(known), tokens), base, scores], names)
+
+    names = [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"_row long, _id {kind}, word string, n long, n_known long, base_score double, score double"
-    parts = materialize(spark, docs.select(id_col, text_col).mapInArrow(work, schema), "text-scores")
-
-    discount = min(0.9, vocabulary.rare_once / max(1, vocabulary.rare_distinct))
-    rare_tokens = int(vocabulary.counts[RARE]) + 1
-    unseen = math.log10((discount * vocabulary.rare_distinct + 1) / rare_tokens)
-    count = F.coalesce("count", F.lit(0))
-    in_class = F.when(count > 0, F.log10((count - F.lit(discount)) / rare_tokens)).otherwise(F.lit(unseen))
-    rare = parts.where("word IS NOT NULL").select("_row", "word", "n").join(vocabulary.rare, "word", "left")
-    rare = rare.select(
-        "_row",
-        F.lit(None).cast(kind).alias("_id"),
-        F.lit(0).cast("long").alias("n_tokens"),
-        F.when(count > 0, F.col("n")).otherwise(0).alias("n_known"),
-        (F.col("n") * F.log10((count + 1) / F.lit(float(everything)))).alias("base_score"),
-        (F.col("n") * in_class).alias("score"),
-    )
-    whole = parts.where("word IS NULL").select("_row", "_id", F.col("n").alias("n_tokens"), "n_known", "base_score", "score")
-    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
-    return (
-        whole.unionByName(rare)
-        .groupBy("_row")
-        .agg(F.max("_id").alias(id_col), *sums)
-        .withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))
-        .select(id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    )
+    return rows.mapInArrow(score, f"`{id_col}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

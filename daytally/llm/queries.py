@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daytally.llm.embedding_dedup import embedding_groups
 from daytally.llm.exact_dedup import exact_duplicates
 from daytally.llm.language_id import predict_language, train_language_id
-from daytally.llm.language_model import score_texts, train_language_model
+from daytally.llm.language_model import score_texts
 from daytally.llm.licenses import scan_licenses
 from daytally.llm.mixing import mix_sources
 from daytally.llm.packing import pack_documents
@@ -32,8 +32,7 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of all documents under a model of all those outside the held-out seventh."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
-    model = train_language_model(docs.where(~held_out("doc_id", 7, 2)))
-    return score_texts(docs, model).withColumn("held_out", held_out("doc_id", 7, 2))
+    return score_texts(docs, ~held_out("doc_id", 7, 2)).withColumn("held_out", held_out("doc_id", 7, 2))
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,10 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.llm.files import store_and_path
 from daytally.session import materialize
 
 READ_BYTES = 8 << 20
@@ -49,10 +49,8 @@ PAYLOAD = 5
 
 
 def open_file(path: str) -> pa.NativeFile:
-    """A file of any store that Arrow knows, by its path or URI, for reads at any place."""
-    if path.startswith("file:/"):
-        path = "/" + path[len("file:") :].lstrip("/")
-    store, name = fs.FileSystem.from_uri(path)
+    """A file, by its path or URI, for reads at any place."""
+    store, name = store_and_path(path)
     return store.open_input_file(name)
 
 
