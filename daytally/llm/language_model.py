@@ -9,6 +9,7 @@ texts can reach.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,11 +23,15 @@ from daytally.llm.files import store_and_path
 from daytally.llm.words import slices, word_numbers
 from daytally.session import work_path
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+STEPS = 1 << 16
 SHARD_BYTES = 12 << 20
 # The end of a text, which is also what comes before its first word.
 END = np.uint64(0x9E3779B97F4A7C15)
-# An n-gram's key is a hash of its words that keeps their number in the last two bits.
+# An n-gram's key is a hash of its words, with their number in the last two bits.  It
+# has 56 bits, as keys are most of what is shuffled: of N n-grams about one in 2^54 / N
+# shares its key with another, and both get the sum of their counts.
+KEY_SHIFT = np.uint64(8)
 ORDER_BITS = np.uint64(3)
 
 
@@ -48,7 +53,7 @@ class Slice:
         self.first = np.insert(line == END, 0, False)[1:-1]  # whether a token follows an END
         two = _mixed(line[:-1]) + line[1:]
         three = _mixed(np.insert(two, 0, END)[:-1]) + line[1:]
-        keys = [_mixed(x) & ~ORDER_BITS | np.uint64(n) for n, x in enumerate((line[1:], two, three), 1)]
+        keys = [_mixed(x) >> KEY_SHIFT & ~ORDER_BITS | np.uint64(n) for n, x in enumerate((line[1:], two, three), 1)]
         self.keys, self.place = np.unique(np.concatenate([keys[0], keys[1], keys[2][~self.first]]), return_inverse=True)
 
     def counts_in(self, learns: np.ndarray) -> np.ndarray:
@@ -113,9 +118,10 @@ class Automaton:
 
     def score(self, start: int, end: int) -> float:
         """Log10 probability of the tokens of a text, by one traversal from left to right."""
-        steps = zip(*(x[start:end].tolist() for x in (self.arc_3, self.arc_2, self.arc_1, self.fail_2, self.fail_1, self.known)))
+        columns = (self.arc_3, self.arc_2, self.arc_1, self.fail_2, self.fail_1, self.known)
+        parts = (zip(*(x[at : min(end, at + STEPS)].tolist() for x in columns)) for at in range(start, end, STEPS))
         state, total = 1, 0.0  # the state's number of words; a text starts after an END
-        for arc_3, arc_2, arc_1, fail_2, fail_1, known in steps:
+        for arc_3, arc_2, arc_1, fail_2, fail_1, known in chain.from_iterable(parts):
             if state == 2:
                 if arc_3 == arc_3:  # not so for nan: no such arc
                     total += arc_3
@@ -169,7 +175,7 @@ def score_texts(
         for number, batch in _numbered_slices(batches):
             part = Slice(batch.column(1))
             counts = part.counts_in(batch.column(2).to_numpy(zero_copy_only=False))
-            shard = ((part.keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+            shard = ((part.keys >> np.uint64(24)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
             bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
             asked = [[_pack(x[a:b]) for a, b in zip(bounds, bounds[1:])] for x in (part.keys, counts)]
             names = ["slice", "shard", "keys", "counts"]

@@ -53,6 +53,7 @@ def test_scores_equal_the_formula(spark, scratch, monkeypatch, size):
     if size:  # many slices and shards
         monkeypatch.setattr(language_model, "SLICE_BYTES", size)
         monkeypatch.setattr(language_model, "SHARD_BYTES", size)
+        monkeypatch.setattr(language_model, "STEPS", 7)
     rows = made_up_texts()
     spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS slice", "2 AS score").repartition(3).write.parquet(f"{scratch}/docs")
     docs = spark.read.parquet(f"{scratch}/docs")
