@@ -25,7 +25,7 @@ from daytally.session import work_path
 
 SLICE_BYTES = 4 << 20
 STEPS = 1 << 16
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 3 << 20
 # The end of a text, which is also what comes before its first word.
 END = np.uint64(0x9E3779B97F4A7C15)
 # An n-gram's key is a hash of its words, with their number in the last two bits.  It
