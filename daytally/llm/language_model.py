@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from daytally.llm.files import store_and_path
 from daytally.llm.words import slices, word_numbers
 from daytally.session import work_path
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 STEPS = 1 << 16
 SHARD_BYTES = 3 << 20
 # The end of a text, which is also what comes before its first word.
@@ -71,12 +72,13 @@ class Slice:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers, first all their highest bytes, then the next: sorted or small ones compress well like this."""
-    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers, compressed: first all their highest bytes, then the next, as sorted or small numbers share them."""
+    return zstandard.compress(numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64)
 
 
 def _count_shard(table: pa.Table) -> pa.Table:
