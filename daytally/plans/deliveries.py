@@ -13,8 +13,10 @@ from daytally.operators.normalize import close_open_activities
 from daytally.operators.periods import PeriodTable, prepare_test_periods
 from daytally.plans.daily import STANDARD_EXCLUDED_TYPES
 from daytally.plans.statements import CLASSIFIED, PERIODS, day_end, day_text
+from daytally.schemas import ACTIVITY_COLUMNS
 from daytally.session import work_path
 from daytally.sinks.deliveries import apply_delivery, read_delivery_shares, total_changes
+from daytally.sinks.history import add_delivery, read_activity_history
 from daytally.sources import tables
 
 
@@ -58,6 +60,20 @@ def daily_total_changes(
     return total_changes(read_delivery_shares(spark, folder))
 
 
+def activity_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all deliveries in ascending order to one history of activities; returns the history."""
+    records = spark.read.parquet(tables.table_path(tables_dir, "activity_deliveries"))
+    folder = work_path(spark, "activity-history")
+    for row in records.select("delivery").distinct().orderBy("delivery").collect():
+        add_delivery(spark, folder, row["delivery"], records.where(F.col("delivery") == row["delivery"]))
+    return read_activity_history(spark, folder).select("record_id", "delivery", *ACTIVITY_COLUMNS)
+
+
+ACTIVITY_HISTORY_JOB_SQL = """
+SELECT record_id, delivery, environment, userId, activityType, startTimestamp, endTimestamp FROM activity_deliveries
+QUALIFY row_number() OVER (PARTITION BY environment, userId, activityType, startTimestamp, endTimestamp
+                           ORDER BY delivery, record_id) = 1"""
+
 DAILY_TOTAL_CHANGES_SQL = f"""
 WITH filled AS (
   SELECT delivery, environment, userId, coalesce(activityType, 'UNKNOWN') AS activityType, startTimestamp,

@@ -93,6 +93,30 @@ def department_daily_runtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_department_outputs(spark, out)
 
 
+def monthly_usage(daily: DataFrame, settings: DataFrame) -> DataFrame:
+    """Users and run time of each department and month, per environment and type, with all subtotals.
+
+    Days are added up to months before the departments are attached.  In a
+    subtotal, null stands for all environments or all types.
+    """
+    month = F.expr("left(date, length(date) - 3)")  # a day's text without the day
+    monthly = daily.groupBy(month.alias("date"), "userId", "environment", "activityType").agg(F.sum("runTimeMs").alias("runTimeMs"))
+    rows = department_daily(monthly, settings).withColumnRenamed("date", "month")
+    keys = [F.col(name) for name in ("department", "month", "environment", "activityType")]
+    levels = [keys, keys[:3], [*keys[:2], keys[3]], keys[:2]]
+    totals = [F.count_distinct("userId").alias("users"), F.sum("runTimeMs").alias("runTimeMs")]
+    return rows.groupingSets(levels, *keys).agg(*totals)
+
+
+def department_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the monthly usage of every department to its own folder, read back."""
+    report = monthly_usage(daily_activity_result(spark, tables_dir, excluded_types=()), tables.type_exclusions_table(spark, tables_dir))
+    out = work_path(spark, "department-monthly")
+    # The files hold the name too, as in the daily output.
+    report.withColumn("folder", F.col("department")).repartition("folder").write.partitionBy("folder").parquet(out)
+    return spark.read.schema(report.schema).parquet(out).select(*report.columns)
+
+
 _SPLIT = """CASE WHEN excludedActivityTypes IS NULL THEN []::VARCHAR[]
                  WHEN excludedActivityTypes = '' THEN ['']
                  WHEN regexp_replace(excludedActivityTypes, ',+$', '') = '' THEN []::VARCHAR[]
@@ -111,3 +135,9 @@ base AS (
 SELECT d.department, b.*
 FROM (SELECT DISTINCT department FROM type_exclusions) d, base b
 WHERE NOT EXISTS (SELECT 1 FROM sets s WHERE s.department = d.department AND s.activityType = b.activityType)"""
+
+DEPARTMENT_MONTHLY_REPORT_SQL = f"""
+WITH daily AS ({DEPARTMENT_DAILY_RUNTIME_SQL})
+SELECT department, "date"[:7] AS month, environment, activityType, count(DISTINCT userId) AS users,
+       CAST(sum(runTimeMs) AS BIGINT) AS runTimeMs
+FROM daily GROUP BY department, month, CUBE (environment, activityType)"""

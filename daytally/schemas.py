@@ -25,6 +25,9 @@ REQUIRED_ACTIVITY_COLUMNS = ("environment", "userId", "startTimestamp")
 # An activity with the number of the delivery that brought it.
 DELIVERED_ACTIVITY = T.StructType([T.StructField("delivery", T.IntegerType(), True)] + ACTIVITY.fields)
 
+# An activity with the record that first brought it, in folders by day of its start and delivery.
+ACTIVITY_HISTORY = T.StructType([T.StructField("record_id", T.LongType(), True)] + ACTIVITY.fields)
+
 # A user's test environment with its first and last test day (yyyy-MM-dd, UTC).
 TEST_ENVIRONMENT = T.StructType(
     [
