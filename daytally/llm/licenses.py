@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,40 @@ SUBJECTS += [
 GRANTS = ["licensed", "released", "distributed", "published", "available", "made available", "provided"]
 TERMS = ["", "the ", "a ", "the terms of the "]
 
+# The paragraphs with which files usually start, as their licences recommend.
+APACHE_TERMS = (
+    'Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+    "You may obtain a copy of the License at"
+)
+HEADERS = {
+    "Apache-2.0": [
+        f"Licensed under the {APACHE_TERMS}",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file "
+        "distributed with this work for additional information regarding copyright ownership. "
+        f"The ASF licenses this file to you under the {APACHE_TERMS}",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
+        f"If a copy of the MPL was not distributed with this file, You can obtain one at {url}mozilla.org/MPL/2.0/."
+        for url in ("http://", "http://www.")
+    ],
+}
+GNU_HEADER = (
+    "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation"
+)
+GNU_LICENSES = {
+    "GPL-2.0": "General Public License", "GPL-3.0": "General Public License", "LGPL-2.1": "Lesser General Public License",
+    "LGPL-3.0": "Lesser General Public License", "AGPL-3.0": "Affero General Public License",
+}
+for _license, _name in GNU_LICENSES.items():
+    _version = _license.split("-")[1].removesuffix(".0")
+    _starts = [GNU_HEADER.format(thing, _name) for thing in ("program", "library", "file", "software")]
+    HEADERS[f"{_license}-only"] = [f"{start}, version {_version}{end}" for start in _starts for end in ("", " of the License")]
+    HEADERS[f"{_license}-or-later"] = [
+        f"{start}, either version {_version} of the License, or (at your option) any later version" for start in _starts
+    ]
+
 # Spellings that mean the same, between blanks in lower case.
 EQUIVALENT = {
     " licence ": " license ",
@@ -75,6 +110,7 @@ _VERSION = re.compile(r" v(?=\d)")
 _POINT_ZERO = re.compile(r"(?<= )(\d+)(?: 0)+(?= )")
 _NAMED = re.compile(r"(?<= neither the name of ).{1,100}?(?= nor the names of )")
 _NO_WORD = re.compile(r"[\W_]+")
+_WORD = re.compile(r"[^\W_]")
 # Mark, years and holder, up to the end of the sentence or line, or to where the licence goes on.
 # A mark without a year or a name, as in "the above copyright notice", states nothing.
 _COPYRIGHT = re.compile(
@@ -111,20 +147,26 @@ def _digest(words: str) -> bytes:
 
 
 def digests(text: str | None) -> tuple[bytes, list[bytes]]:
-    """Digest of the canonical form of the whole text, and of each line that has words."""
+    """Digest of the canonical form of the whole text, and of each line and paragraph that has words.
+
+    A line without a letter or digit, such as one with a comment mark alone, ends a paragraph.
+    """
     lines = (text or "").splitlines()
     hashed = [_digest(words) for line in lines if (words := canonical(line))]
+    paragraphs = (list(group) for worded, group in groupby(lines, lambda line: bool(_WORD.search(line))) if worded)
+    hashed += [_digest(words) for part in paragraphs if 1 < len(part) < len(lines) and (words := canonical("\n".join(part)))]
     return hashed[0] if hashed and len(lines) == 1 else _digest(canonical(text or "")), hashed
 
 
 def standard_digests() -> dict[str, str]:
-    """Licence by the digest, in hexadecimal, of its full text or of a notice: each lead-in with each name."""
+    """Licence by the digest, in hexadecimal, of its full text, a usual file header or a notice: each lead-in with each name."""
     leads = [canonical(f"{subject}{grant} under {terms}") for subject in SUBJECTS for grant in GRANTS for terms in TERMS]
     known = {digest: license for license, texts in FULL_TEXTS.items() for digest in texts}
     for license, names in NAMES.items():
         for name in {canonical(f"{name}{end}") for name in names for end in ("", " License")}:
             known |= {_digest(f"{lead} {name}").hex(): license for lead in leads}
-    return known
+    known |= {_digest(canonical(header)).hex(): license for license, headers in HEADERS.items() for header in headers}
+    return known | {_digest(canonical(f"SPDX-License-Identifier: {license}")).hex(): license for license in NAMES}
 
 
 def known_digests(spark: SparkSession, notices: dict[str, list[str]] | None) -> DataFrame:
@@ -139,7 +181,7 @@ def known_digests(spark: SparkSession, notices: dict[str, list[str]] | None) ->
 def scan_licenses(
     docs: DataFrame, notices: dict[str, list[str]] | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per document with the licence that its whole text is, and those that single lines of it state.
+    """One row per document with the licence that its whole text is, and those that lines or paragraphs of it state.
 
     ``notices`` lists the known texts by identifier, by default the full texts of
     common licences and the usual notices.  Texts are equal when their canonical forms
