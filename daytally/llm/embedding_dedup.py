@@ -18,6 +18,8 @@ from daytally.session import materialize
 
 TREE_VECTORS = 4096
 TOP_NODES = 256
+# Whole vectors are broadcast up to so many components in all: some tens of MB.
+BROADCAST_COMPONENTS = 3_200_000
 _LEAF = 64
 
 
@@ -180,7 +182,7 @@ def embedding_groups(
     found = materialize(spark, found, "vector-groups")
     return (
         rows.withColumn("_vector", F.when(usable, F.col("_vector")))
-        .join(broadcast_if_small(found, 50_000), "_vector", "left")
+        .join(broadcast_if_small(found, BROADCAST_COMPONENTS // width), "_vector", "left")
         .select(
             F.col("_id").alias(id_col),
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

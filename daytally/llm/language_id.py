@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from daytally.llm.tables import sample_by_id
 
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -115,6 +114,19 @@ def fit_network(
     return ByteNetwork(languages, weights[: len(WIDTHS)], weights[-2], weights[-1])
 
 
+def sample_each_language(labelled: DataFrame, id_col: str, lang_col: str, about: int) -> DataFrame:
+    """About ``about`` rows at most, as many of each language, or all of a rarer one; chosen by the hash of their id.
+
+    The languages are the classes of the model, so they are few enough to list.
+    """
+    sizes = labelled.groupBy(lang_col).count().collect()
+    each, parts = max(1, about // max(1, len(sizes))), 1 << 30
+    if not sizes:
+        return labelled
+    limits = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, int(min(1.0, each / n) * parts))))
+    return labelled.where(F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(parts)) < limits[F.col(lang_col)])
+
+
 def train_language_id(
     labelled: DataFrame,
     id_col: str = "doc_id",
@@ -125,11 +137,12 @@ def train_language_id(
 ) -> ByteNetwork:
     """Train on the texts with a language and a letter.
 
-    Of more than ``max_documents``, about that many are used, chosen by the hash
-    of their id, and ``windows_each`` evenly spread windows of each.  Without any
-    such text every answer is ``und``.
+    About ``max_documents`` are used at most, as many of each language, so that a
+    rare one has examples too, and ``windows_each`` evenly spread windows of each.
+    Repeated rows count as often as they stand there.  Without any such text every
+    answer is ``und``.
     """
-    sample = sample_by_id(labelled.where(F.col(lang_col).isNotNull()), id_col, max_documents)
+    sample = sample_each_language(labelled.where(F.col(lang_col).isNotNull()), id_col, lang_col, max_documents)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
