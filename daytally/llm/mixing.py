@@ -49,13 +49,16 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    size: Column | None = None,
     weight: Column | None = None,
     max_repeats: int = MAX_REPEATS,
     seed: int = 7,
 ) -> DataFrame:
     """Add to each row how many ``copies`` of it the mix takes (0 to ``max_repeats``).
 
-    Sizes are words.  Every document of a source is expected equally often:
+    Sizes are words of the text unless ``size`` gives them (long, not null).  All columns
+    are sorted, so where only the numbers are needed, pass documents without their
+    texts but with their sizes.  Every document of a source is expected equally often:
     target / source_size times.  Along the documents of a source in random order,
     these expectations are added up from an offset, and a document is taken once
     for each whole number that the sum passes on it.  ``OFFSETS`` offsets are
@@ -72,8 +75,7 @@ def mix_sources(
     """
     spark = docs.sparkSession
     added = ["size", "source_size", "target", "copies"]
-    texts = F.col(text_col)
-    sized = docs.withColumn("_size", word_count(texts)).withColumn("_source", F.col(source_col))
+    sized = docs.withColumn("_size", word_count(F.col(text_col)) if size is None else size).withColumn("_source", F.col(source_col))
     order = [F.xxhash64(F.col(id_col), F.lit(seed)), F.col(id_col), F.col("_size")]
     numbered = number_within(sized.drop(*added), "_source", order)
 

@@ -14,6 +14,7 @@ from daytally.llm.mixing import mix_sources
 from daytally.llm.packing import pack_documents
 from daytally.llm.quality import add_perplexity, keep_familiar, train_trusted_model
 from daytally.llm.simhash import simhash_groups
+from daytally.llm.tables import word_count
 from daytally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from daytally.session import materialize
 
@@ -67,8 +68,8 @@ def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
-    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs).select(
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    return mix_sources(materialize(spark, docs, "document-sizes"), size=F.col("words")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
 

@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from daytally.llm.mixing import mix_sources, repeat_copies
 from daytally.llm.packing import best_boundaries, pack_documents
@@ -39,6 +40,10 @@ def test_mix(spark):
     assert sorted(map(repr, got)) == sorted(map(repr, again.collect()))
     assert repeat_copies(again).count() == sum(r["copies"] for r in got)
 
+    given = mix_sources(docs.withColumn("words", F.size(F.expr("filter(split(text, ' '), w -> w != '')"))).fillna(0, "words").drop("text"),
+                        size=F.greatest("words", F.lit(0)).cast("long"))
+    assert sorted(map(repr, given.drop("words").collect())) == sorted(map(repr, again.drop("text").collect()))
+
 
 def test_mix_without_rows_or_words(spark):
     schema = "doc_id long, text string, source string"
