@@ -54,6 +54,9 @@ def test_active_time_counts_overlaps_once_on_their_own_day(spark):
         row("b", "2024-03-05 02:00:00", "2024-03-05 02:00:00"),  # covers nothing
         row("b", "2024-03-05 02:00:00", "2024-03-05 01:00:00"),
         row("c", "1969-12-31 23:00:00", "1970-01-01 00:00:00"),  # ends at midnight
+        row("d", "2024-03-08 22:00:00", "2024-03-12 02:00:00"),  # two whole days between
+        row("d", "2024-03-10 05:00:00", "2024-03-10 06:30:00"),  # inside a whole day
+        row("d", "2024-03-09 00:00:00", "2024-03-10 00:00:00"),  # a whole day again, in hours
     ]
     assert sorted_rows(daily_active_time(activities(spark, rows))) == [
         ("1969-12-31", "c", "e", HOUR, HOUR),
@@ -61,4 +64,9 @@ def test_active_time_counts_overlaps_once_on_their_own_day(spark):
         ("2024-03-01", "b", "e", HOUR, HOUR),
         ("2024-03-02", "b", "e", 24 * HOUR, 24 * HOUR),
         ("2024-03-03", "b", "e", HOUR, HOUR),
+        ("2024-03-08", "d", "e", 2 * HOUR, 2 * HOUR),
+        ("2024-03-09", "d", "e", 48 * HOUR, 24 * HOUR),
+        ("2024-03-10", "d", "e", 25.5 * HOUR, 24 * HOUR),
+        ("2024-03-11", "d", "e", 24 * HOUR, 24 * HOUR),
+        ("2024-03-12", "d", "e", 2 * HOUR, 2 * HOUR),
     ]
