@@ -242,9 +242,8 @@ def fetch_lookups(
     """Call the service for each distinct user; one output row per attempt.
 
     The users are spread over ``parallel_calls`` tasks, which bounds the load
-    on the service.  A user is retried with exponential back-off (doubling
-    from ``first_wait_s``, capped at ``max_wait_s``) until an attempt decides
-    or ``max_attempts`` is reached.  Persist or write the result before using
+    on the service.  A user is called again after ever longer waits (see
+    :func:`retry_waits`) until an attempt decides or ``max_attempts`` is reached.  Persist or write the result before using
     it twice: every Spark action would otherwise call the service again.
     """
     distinct_users = users.select("userId").distinct().repartition(parallel_calls, "userId")
