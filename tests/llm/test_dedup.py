@@ -11,6 +11,7 @@ from daytally.llm import embedding_dedup
 from daytally.llm.components import connected_components
 from daytally.llm.exact_dedup import exact_duplicates, sha256
 from daytally.llm.simhash import fingerprint, simhash_groups
+from daytally.session import materialize
 
 TEXTS = [
     (1, "Some text of five words"), (2, "some TEXT of five words"), (3, "some text of five words "), (4, None), (5, ""),
@@ -92,3 +93,17 @@ def test_embedding_groups(spark, monkeypatch):
     assert len(got) == len(data) and 0 < linked.sum() - n
     assert all((got[i]["n_links"], got[i]["component_id"]) == (linked[i].sum() - 1, want[i]) for i in range(n))
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(n, len(data)))
+
+
+def test_pairs_of_trees_are_dealt_by_name(spark, monkeypatch):
+    plans = {}
+
+    def noted(session, df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(session, df, name)
+
+    monkeypatch.setattr(embedding_dedup, "materialize", noted)
+    rows = [(i, [float(i % 7), 1.0]) for i in range(20)]
+    assert embedding_dedup.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).count() == 20
+    # Whole trees in this plan would be stored once for every pair.
+    assert "other_part" in plans["vector-links"] and "tree" not in plans["vector-links"]
