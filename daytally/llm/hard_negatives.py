@@ -6,7 +6,7 @@ labels that are most like the anchor, yet clearly less so than the positive.
 Scores are integer inner products.  Candidates lie in blocks; for each dimension
 a block keeps its rows sorted by their component.  An anchor reads all these
 lists together, each from the end that its own component's sign favours, and
-scores every row when it first meets it.  The components reached so far bound
+scores every row when it first meets it.  Many anchors do so at once.  The components reached so far bound
 what any row not yet met can score, which tells when to stop.
 """
 
@@ -23,8 +23,9 @@ from daytally.session import materialize
 
 CANDIDATE_ROWS = 8_192
 ANCHOR_ROWS = 16_384
-# Whole numbers below this are exact in double precision, and so are their sums.
-EXACT = 2**53
+ANCHORS_TOGETHER = 64
+# Whole numbers below these are exact in the type, and so are their sums.
+EXACT = {np.float32: 2**24, np.float64: 2**53}
 
 
 @dataclass(frozen=True)
@@ -45,41 +46,60 @@ class SortedLists:
         self.ids, self.labels, self.vectors = ids[by_id], labels[by_id], vectors[by_id]
         self.order = np.argsort(self.vectors, axis=0, kind="stable")
         self.sorted = np.take_along_axis(self.vectors, self.order, axis=0)
-        self.largest = int(np.abs(self.vectors).max(initial=0))
-        self.doubles = self.vectors.astype(np.float64)
+        self.longest = _longest(self.vectors)
+        self.typed = {}
 
     def search(self, anchor_id: int, label: int, anchor: np.ndarray, wanted: list[Wanted]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids and scores of what is wanted, best first, of equal scores the smallest id first."""
-        n, vectors = len(self.ids), self.vectors
-        if self.largest * int(np.abs(anchor).max(initial=0)) * len(anchor) < EXACT:
-            anchor, vectors = anchor.astype(np.float64), self.doubles  # much faster
-        used = np.flatnonzero(anchor)
-        falling = anchor[used] > 0
-        met = np.zeros(n, dtype=bool)
-        met[self.ids == anchor_id] = True  # an anchor is not its own candidate
-        scores = np.full(n, np.iinfo(np.int64).min)
-        same = self.labels == label
-        fits = [same if w.same_label else ~same for w in wanted]
+        """Ids and scores of what one anchor wants, best first, of equal scores the smallest id first."""
+        return self.search_together(np.array([anchor_id]), np.array([label]), anchor[None], [wanted])[0]
+
+    def search_together(
+        self, anchor_ids: np.ndarray, labels: np.ndarray, anchors: np.ndarray, wanted: list[list[Wanted]]
+    ) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+        """The same for several anchors, which read the lists together.
+
+        A row that one of them meets is scored for all that still read, by one
+        matrix product.  Each anchor stops reading at its own threshold.
+        """
+        n, kind = len(self.ids), _exact_kind(self.longest * _longest(anchors))
+        if kind not in self.typed:
+            self.typed[kind] = self.vectors.astype(kind)
+        vectors, typed = self.typed[kind], anchors.astype(kind)
+        wide = np.int64 if kind is np.int64 else np.float64
+        rising, falling = np.minimum(anchors, 0).astype(wide), np.maximum(anchors, 0).astype(wide)
+        unmet = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
+        scores = np.full((len(anchors), n), unmet, dtype=kind)
+        own = np.nonzero(anchor_ids[:, None] == self.ids)  # an anchor is not its own candidate
+        least = np.array([min(w.low for w in entries) for entries in wanted])
+        fits = [[(self.labels == label) == w.same_label for w in entries] for label, entries in zip(labels, wanted)]
+        reading, met = np.arange(len(anchors)), np.zeros(n, dtype=bool)
         depth, reach = 0, max(1, n // 64)
-        while depth < n:
+        while depth < n and len(reading):
             reach = min(n, reach)
-            new = np.full(n, not len(used))
-            new[self.order[n - reach : n - depth, used[falling]]] = True
-            new[self.order[depth:reach, used[~falling]]] = True
+            new = np.full(n, not anchors[reading].any(axis=1).all())  # all rows score 0 for an anchor of zeros
+            new[self.order[n - reach : n - depth, falling[reading].any(axis=0)]] = True
+            new[self.order[depth:reach, rising[reading].any(axis=0)]] = True
             new = np.flatnonzero(new & ~met)
             met[new] = True
-            scores[new] = vectors[new] @ anchor
-            last = np.where(falling, self.sorted[n - reach, used], self.sorted[reach - 1, used])
-            threshold = int((last.astype(anchor.dtype) * anchor[used]).sum())
-            if all(threshold < self._needed(scores[fit], w) for fit, w in zip(fits, wanted)):
-                break
+            scores[np.ix_(reading, new)] = typed[reading] @ vectors[new].T
+            scores[own] = unmet
+            thresholds = falling[reading] @ self.sorted[n - reach].astype(wide) + rising[reading] @ self.sorted[reach - 1].astype(wide)
+            # No last place has more than the best score, so most anchors that go on need no closer look.
+            may_stop = thresholds < np.maximum(scores[reading].max(axis=1), least[reading])
+            for i in np.flatnonzero(may_stop):
+                at = reading[i]
+                may_stop[i] = all(thresholds[i] < self._needed(scores[at][fit], w) for fit, w in zip(fits[at], wanted[at]))
+            reading = reading[~may_stop]
             depth, reach = reach, 4 * reach
-        found = []
-        for fit, w in zip(fits, wanted):
-            rows = np.flatnonzero(fit & met & (scores >= w.low) & (scores <= w.high) & (self.ids != anchor_id))
-            rows = rows[np.argsort(-scores[rows], kind="stable")][: w.count]
-            found.append((self.ids[rows], scores[rows]))
-        return found
+        return [[self._first(scores[i], fit, w) for fit, w in zip(fits[i], wanted[i])] for i in range(len(anchors))]
+
+    def _first(self, scores: np.ndarray, fit: np.ndarray, w: Wanted) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.flatnonzero(fit & (scores >= w.low) & (scores <= w.high))
+        if len(rows) > w.count:
+            found = scores[rows]
+            rows = rows[found >= np.partition(found, -w.count)[-w.count]]
+        rows = rows[np.argsort(-scores[rows], kind="stable")][: w.count]
+        return self.ids[rows], scores[rows].astype(np.int64)
 
     @staticmethod
     def _needed(scores: np.ndarray, w: Wanted) -> int:
@@ -88,6 +108,16 @@ class SortedLists:
         return w.low if len(inside) < w.count else int(np.partition(inside, -w.count)[-w.count])
 
 
+def _longest(vectors: np.ndarray) -> float:
+    """The length of the longest vector, rounded up."""
+    return float(np.sqrt((vectors.astype(np.float64) ** 2).sum(axis=1).max(initial=0))) * (1 + 1e-9) + 1
+
+
+def _exact_kind(largest: float) -> type:
+    """The fastest type in which inner products up to ``largest``, and all their partial sums, are exact."""
+    return next((kind for kind, exact in EXACT.items() if largest < exact), np.int64)
+
+
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     """Rows of a list column, short ones filled up with zeros."""
     vectors = np.zeros((len(column), width), dtype=np.int64)
@@ -104,10 +134,13 @@ def _search_blocks(candidates: DataFrame, anchors: DataFrame, kind: str) -> Data
         block = SortedLists(rows["_id"].to_numpy(), rows["_label"].to_numpy(), _matrix(rows["_vector"], width))
         vectors = _matrix(seekers["_vector"], width)
         found = []
-        columns = (seekers[name].to_pylist() for name in ("_id", "_label", "wanted"))
-        for anchor_id, label, wanted, vector in zip(*columns, vectors):
-            for entry, (ids, scores) in enumerate(block.search(anchor_id, label, vector, [Wanted(**w) for w in wanted])):
-                found.append((np.full(len(ids), anchor_id), np.full(len(ids), entry), ids, scores))
+        anchor_ids, labels = seekers["_id"].to_numpy(), seekers["_label"].to_numpy()
+        wanted = [[Wanted(**w) for w in entries] for entries in seekers["wanted"].to_pylist()]
+        for at in range(0, len(wanted), ANCHORS_TOGETHER):
+            some = slice(at, at + ANCHORS_TOGETHER)
+            for anchor_id, entries in zip(anchor_ids[some], block.search_together(anchor_ids[some], labels[some], vectors[some], wanted[some])):
+                for entry, (ids, scores) in enumerate(entries):
+                    found.append((np.full(len(ids), anchor_id), np.full(len(ids), entry), ids, scores))
         empty = (np.empty(0, dtype=np.int64),) * 4
         return pa.table([np.concatenate(c) for c in zip(empty, *found)], ["_anchor", "entry", "_id", "score"])
 

@@ -62,5 +62,20 @@ def test_reading_stops_early_where_few_rows_score_high():
     assert met[-1] < 500
 
 
+def test_anchors_are_scored_by_matrix_products():
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-60, 60, size=(3000, 16))
+    lists = hard_negatives.SortedLists(np.arange(3000), np.arange(3000) % 3, vectors)
+    wanted = [hard_negatives.Wanted(4, -(10**6), 10**6, True), hard_negatives.Wanted(2, 0, 9_000, False)]
+    together = lists.search_together(np.arange(50), np.arange(50) % 3, vectors[:50], [wanted] * 50)
+    assert set(lists.typed) == {np.float32}
+    for i, found in enumerate(together):
+        scores = vectors @ vectors[i]
+        for w, (ids, got) in zip(wanted, found):
+            rows = [r for r in range(3000) if r != i and (r % 3 == i % 3) == w.same_label and w.low <= scores[r] <= w.high]
+            rows = sorted(rows, key=lambda r: (-scores[r], r))[: w.count]
+            assert (ids.tolist(), got.tolist()) == (rows, scores[rows].tolist())
+
+
 def test_empty_table(spark):
     assert mine_hard_negatives(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
