@@ -85,10 +85,11 @@ def write_daily_partitioned(
     the folder that was stopped is finished first.
     """
     finish_stopped_runs(aggregates.sparkSession, path)
-    out = date_partition_columns(aggregates.select(*DAILY_AGGREGATE_COLUMNS))
-    out = balance_by_date(out) if files_per_day is None else cluster_by_date(out, files_per_day)
+    rows = aggregates.select(*DAILY_AGGREGATE_COLUMNS)
+    rows = balance_by_date(rows) if files_per_day is None else cluster_by_date(rows, files_per_day)
+    # The folders' names are added after the shuffle, which need not move them.
     writer = (
-        out.write.mode(mode)
+        date_partition_columns(rows).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*PARTITION_COLUMNS)
