@@ -96,16 +96,39 @@ def department_daily_runtime(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_usage(daily: DataFrame, settings: DataFrame) -> DataFrame:
     """Users and run time of each department and month, per environment and type, with all subtotals.
 
-    Days are added up to months before the departments are attached.  In a
-    subtotal, null stands for all environments or all types.
+    Whether a department counts a user depends only on the types that the user has,
+    so users are first counted by their set of types, and the departments are
+    attached to these few counts.  In a subtotal, null stands for all environments
+    or all types.
     """
     month = F.expr("left(date, length(date) - 3)")  # a day's text without the day
-    monthly = daily.groupBy(month.alias("date"), "userId", "environment", "activityType").agg(F.sum("runTimeMs").alias("runTimeMs"))
-    rows = department_daily(monthly, settings).withColumnRenamed("date", "month")
-    keys = [F.col(name) for name in ("department", "month", "environment", "activityType")]
-    levels = [keys, keys[:3], [*keys[:2], keys[3]], keys[:2]]
-    totals = [F.count_distinct("userId").alias("users"), F.sum("runTimeMs").alias("runTimeMs")]
-    return rows.groupingSets(levels, *keys).agg(*totals)
+    # Both groupings below find a user's month together.
+    rows = daily.withColumn("month", month).repartition("month", "userId")
+    sums = rows.groupBy("month", "userId", "environment", "activityType").agg(F.sum("runTimeMs").alias("runTimeMs"))
+    used = sums.groupBy("month", "userId").agg(F.collect_list(F.struct("environment", "activityType", "runTimeMs")).alias("used"))
+
+    environments = F.expr("array_union(used.environment, array(CAST(NULL AS STRING)))")
+    users = used.select("month", "used", F.explode(environments).alias("environment"))
+    users = users.withColumn("used", F.expr("filter(used, u -> environment IS NULL OR u.environment = environment)"))
+    types = F.array_sort(F.array_distinct("used.activityType")).alias("types")
+    users = users.select("month", "environment", types, "used").select("*", F.explode("types").alias("activityType"))
+    run_time = F.expr("aggregate(filter(used, u -> u.activityType = activityType), 0L, (sum, u) -> sum + u.runTimeMs)")
+    counts = users.groupBy("month", "environment", "types", "activityType").agg(
+        F.count(F.lit(1)).alias("users"), F.sum(run_time).alias("runTimeMs")
+    )
+
+    excluded = F.flatten(F.collect_list(split_exclusion_setting("excludedActivityTypes"))).alias("excluded")
+    departments = settings.where(F.col("department").isNotNull()).groupBy("department").agg(excluded)
+    kept = counts.join(F.broadcast(departments), ~F.array_contains("excluded", F.col("activityType")))
+    # Over all types, a set's users count once: with the first type that the department keeps.
+    first = F.col("activityType") == F.array_min(F.array_except("types", "excluded"))
+    entries = F.array(
+        F.struct("activityType", "users"), F.struct(F.lit(None).cast("string").alias("activityType"), F.when(first, F.col("users")).otherwise(0).alias("users"))
+    )
+    entries = kept.select("department", "month", "environment", "runTimeMs", F.inline(entries))
+    return entries.groupBy("department", "month", "environment", "activityType").agg(
+        F.sum("users").alias("users"), F.sum("runTimeMs").alias("runTimeMs")
+    )
 
 
 def department_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:

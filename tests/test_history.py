@@ -43,3 +43,14 @@ def test_monthly_usage_with_subtotals(spark):
     b = [("2024-03", "e", "B", 1, -4), ("2024-03", None, "B", 1, -4), ("2024-03", "e", None, 2, -3), ("2024-03", None, None, 2, -1)]
     only_a = [("2024-03", "e", None, 1, 1), ("2024-03", None, None, 1, 3)]
     assert got == {("all", *row) for row in a + april + b} | {("no B", *row) for row in a + only_a}
+
+
+def test_monthly_users_are_counted_before_departments_are_attached(spark):
+    daily = [("2024-03-01", f"u{i}", "ab"[i % 2], "XYZ"[i % 3], 1) for i in range(60)]
+    settings = spark.createDataFrame([(f"d{i}", "X") for i in range(5)], "department string, excludedActivityTypes string")
+    usage = monthly_usage(spark.createDataFrame(daily, DAILY_AGGREGATE), settings)
+    plan = usage._jdf.queryExecution().optimizedPlan().toString()
+    users = plan.index("Join")
+    # Below the join with the departments, users are already counts.
+    assert "collect_list(struct(environment" in plan[users:] and "distinct" not in plan[:users].lower()
+    assert {r["users"] for r in usage.where("environment IS NULL AND activityType IS NULL").collect()} == {40}
