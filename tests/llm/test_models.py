@@ -35,6 +35,15 @@ def test_trusted_model_is_a_distribution(spark):
         assert sum(10 ** model.log_chances(line)[0] for line in lines) == pytest.approx(1, abs=1e-5)
 
 
+def test_every_trusted_text_counts(spark):
+    texts = spark.range(12_000).selectExpr("id AS doc_id", "concat('plain word', id, ' end') AS text")
+    model = quality.train_trusted_model(texts)
+    assert model.table.where("n = 1 AND contexts = 1").count() == 12_000  # each text has a word of its own
+    odd = spark.createDataFrame([(i, t) for i, t in enumerate(["plain word11999 end", "plain word12000 end", "", None])], "doc_id long, text string")
+    known, unknown, empty, missing = (r["perplexity"] for r in quality.add_perplexity(odd, model).orderBy("doc_id").collect())
+    assert known < unknown and empty == missing
+
+
 def test_toxicity_of_disguised_and_long_texts(spark):
     rng = random.Random(3)
     plain = ["river", "stone", "cloud", "grass", "paper", "light"]
