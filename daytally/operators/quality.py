@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from daytally.functions.time import day_number, duration_ms, utc_date_text
 from daytally.functions.types import is_documented_type
 from daytally.schemas import ACTIVITY_COLUMNS, REQUIRED_ACTIVITY_COLUMNS
+from daytally.session import tasks_for
 
 MISSING_REQUIRED = "missing_required"
 UNKNOWN_TYPE_REASON = "unknown_type"
@@ -24,10 +25,12 @@ CROSSES_DAY = "crosses_day"
 def duplicate_activities(activities: DataFrame) -> DataFrame:
     """Rows delivered more than once: the five values and the number of copies.
 
-    Grouping treats nulls as equal, so two rows with a null end are copies.
+    Grouping treats nulls as equal, so two rows with a null end are copies.  Few rows
+    are, so all are dealt out by their values before anything is grouped.
     """
     return (
-        activities.groupBy(*ACTIVITY_COLUMNS)
+        activities.repartition(tasks_for(activities), *ACTIVITY_COLUMNS)
+        .groupBy(*ACTIVITY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

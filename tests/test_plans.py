@@ -3,11 +3,12 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from daytally.operators import exclusions
+from daytally.operators import exclusions, quality
 from daytally.operators.aggregates import daily_activity
 from daytally.operators.normalize import fill_activities
 from daytally.plans import daily
 from daytally.schemas import TEST_ENVIRONMENT
+from daytally.session import tasks_for
 from daytally.sources import tables
 from tests.helpers import conf, periods
 
@@ -150,3 +151,16 @@ def test_user_estimates_stay_within_five_percent(spark, data_root):
              totals.groupBy("date", "environment").agg(F.countDistinct("userId").alias("n")).collect()}
     for r in approx_daily_active_users(totals).collect():
         assert abs(r["users"] - exact[r["date"], r["environment"]]) <= 0.05 * exact[r["date"], r["environment"]]
+
+
+def test_tasks_grow_with_the_rows(spark):
+    assert [tasks_for(spark.range(n), 10) for n in (0, 9, 95)] == [1, 1, 10]
+
+
+def dealt_by_size(spark, data_root, report) -> bool:
+    """Whether the number of tasks that group a report's rows follows from the number of rows."""
+    return "REPARTITION_BY_NUM" in executed(report(fill_activities(tables.activities_table(spark, f"{data_root}/sf0.001"))))
+
+
+def test_duplicates_are_grouped_in_bounded_tasks(spark, data_root):
+    assert dealt_by_size(spark, data_root, quality.duplicate_activities)
