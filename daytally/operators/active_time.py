@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.time import DAY_MS, utc_date_text
+from daytally.session import tasks_for
 
 HOUR_MS = 3_600_000
 
@@ -37,6 +38,7 @@ def daily_active_time(kept: DataFrame) -> DataFrame:
 
     Pieces with the same start are merged before they are put in order.  An hour of
     a user then has at most 3.6 million pieces, however many activities there are.
+    Each hour or whole day of a user is dealt to one task, which does both.
     """
     start, end = F.col("startTimestamp"), F.col("endTimestamp")
     pieces = (
@@ -50,6 +52,7 @@ def daily_active_time(kept: DataFrame) -> DataFrame:
             F.least(end, F.col("_bin.at") + F.col("_bin.length")).alias("_until"),
         )
     )
+    pieces = pieces.repartition(tasks_for(kept, 250_000), "userId", "environment", "_bin")
     merged = pieces.groupBy("userId", "environment", "_bin", "_from").agg(
         F.max("_until").alias("_until"), F.sum(F.col("_until") - F.col("_from")).alias("_runTimeMs")
     )
