@@ -10,22 +10,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.time import DAY_MS, day_number, day_number_to_text
+from daytally.session import tasks_for
 
 HOUR_MS = 3_600_000
 
 
-def merge_stretches(stretches: DataFrame, keys: list[str], pause_ms: int = 0, sums: tuple[str, ...] = ()) -> DataFrame:
+def merge_stretches(
+    stretches: DataFrame, keys: list[str], pause_ms: int = 0, sums: tuple[str, ...] = (), tasks: int | None = None
+) -> DataFrame:
     """Merge the stretches of each key that overlap, touch or lie at most ``pause_ms`` apart, adding up ``sums``.
 
     Stretches with the same start are merged before anything is put in order, then
     those that start in the same hour, and then what is left of all hours.  So a
     task gets no more rows than an hour has milliseconds, and a key with very
-    many stretches comes to the last step with few.
+    many stretches comes to the last step with few.  The first two steps are done
+    by the same tasks, ``tasks`` of them or as many as the session sets.
     """
+    number = [tasks] if tasks else []
     totals = [F.sum(name).alias(name) for name in sums]
-    starts = stretches.groupBy(*keys, "startMs").agg(F.max("endMs").alias("endMs"), *totals)
-    starts = starts.withColumn("_hour", F.col("startMs") - F.pmod("startMs", F.lit(HOUR_MS)))
+    hourly = stretches.withColumn("_hour", F.col("startMs") - F.pmod("startMs", F.lit(HOUR_MS)))
+    hourly = hourly.repartition(*number, *keys, "_hour")
+    starts = hourly.groupBy(*keys, "_hour", "startMs").agg(F.max("endMs").alias("endMs"), *totals)
     for within in ([*keys, "_hour"], keys):
+        starts = starts.repartition(*number, *keys) if within == keys else starts
         order = Window.partitionBy(*within).orderBy("startMs")
         reached = F.max("endMs").over(order.rowsBetween(Window.unboundedPreceding, -1))
         marked = starts.withColumn("_begins", F.coalesce((F.col("startMs") > reached + pause_ms).cast("int"), F.lit(1)))
@@ -34,14 +41,14 @@ def merge_stretches(stretches: DataFrame, keys: list[str], pause_ms: int = 0, su
     return starts.select(*keys, "startMs", "endMs", *sums)
 
 
-def active_stretches(kept: DataFrame) -> DataFrame:
+def active_stretches(kept: DataFrame, tasks: int | None = None) -> DataFrame:
     """The longest unbroken stretches in which each user is active in each environment.
 
     Returns userId, environment, startMs, endMs.
     """
     start, end = F.col("startTimestamp"), F.col("endTimestamp")
     covering = kept.where(end > start).select("userId", "environment", start.alias("startMs"), end.alias("endMs"))
-    return merge_stretches(covering, ["userId", "environment"])
+    return merge_stretches(covering, ["userId", "environment"], tasks=tasks)
 
 
 def peak_concurrent_users(kept: DataFrame) -> DataFrame:
@@ -92,7 +99,8 @@ def simultaneous_environments(kept: DataFrame) -> DataFrame:
 
     Returns userId, environmentA (the smaller by code point), environmentB, startMs, endMs.
     """
-    stretches = active_stretches(kept)
+    tasks = tasks_for(kept)
+    stretches = active_stretches(kept, tasks).repartition(tasks, "userId")
     seen = Window.partitionBy("userId")
     several = stretches.withColumn("_all", F.collect_set("environment").over(seen)).where(F.size("_all") > 1)
     # Of two that start together, the one in the larger environment finds the other.
@@ -100,6 +108,7 @@ def simultaneous_environments(kept: DataFrame) -> DataFrame:
     looks = several.select("userId", other.alias("_in"), "startMs", "endMs", "environment")
     looks = looks.withColumn("_turn", F.when(F.col("environment") > F.col("_in"), 2).otherwise(0))
     rows = looks.unionByName(several.select("userId", F.col("environment").alias("_in"), "startMs", "endMs", F.lit(None).alias("environment"), F.lit(1).alias("_turn")))
+    rows = rows.repartition(tasks, "userId", "_in")
     so_far = Window.partitionBy("userId", "_in").orderBy("startMs", "_turn").rowsBetween(Window.unboundedPreceding, 0)
     goes_on = F.max(F.when(F.col("environment").isNull(), F.col("endMs"))).over(so_far)
     return (

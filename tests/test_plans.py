@@ -3,7 +3,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from daytally.operators import active_time, exclusions, quality
+from daytally.operators import active_time, exclusions, quality, stretches
 from daytally.operators.aggregates import daily_activity
 from daytally.operators.normalize import fill_activities
 from daytally.plans import daily
@@ -168,3 +168,7 @@ def test_duplicates_are_grouped_in_bounded_tasks(spark, data_root):
 
 def test_active_time_is_put_in_order_in_bounded_tasks(spark, data_root):
     assert dealt_by_size(spark, data_root, active_time.daily_active_time)
+
+
+def test_environments_are_compared_in_bounded_tasks(spark, data_root):
+    assert dealt_by_size(spark, data_root, stretches.simultaneous_environments)
