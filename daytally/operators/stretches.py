@@ -64,8 +64,10 @@ def peak_concurrent_users(kept: DataFrame) -> DataFrame:
         F.struct(F.col("startMs").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("endMs").alias("at"), F.lit(-1).alias("change")),
     )
-    moments = active_stretches(kept).select("environment", F.inline(changes)).groupBy("environment", "at").agg(F.sum("change").alias("change"))
-    moments = moments.withColumn("_hour", F.col("at") - F.pmod("at", F.lit(HOUR_MS)))
+    tasks = tasks_for(kept)
+    moments = active_stretches(kept, tasks).select("environment", F.inline(changes))
+    moments = moments.withColumn("_hour", F.col("at") - F.pmod("at", F.lit(HOUR_MS))).repartition(tasks, "environment", "_hour")
+    moments = moments.groupBy("environment", "_hour", "at").agg(F.sum("change").alias("change"))
 
     hours = moments.groupBy("environment", "_hour").agg(F.sum("change").alias("_sum"), F.min("at").alias("_first"))
     by_hour = Window.partitionBy("environment").orderBy("_hour")

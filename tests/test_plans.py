@@ -172,3 +172,7 @@ def test_active_time_is_put_in_order_in_bounded_tasks(spark, data_root):
 
 def test_environments_are_compared_in_bounded_tasks(spark, data_root):
     assert dealt_by_size(spark, data_root, stretches.simultaneous_environments)
+
+
+def test_peaks_are_found_in_bounded_tasks(spark, data_root):
+    assert dealt_by_size(spark, data_root, stretches.peak_concurrent_users)
