@@ -17,11 +17,13 @@ from daytally.plans.daily import daily_activity_result
 from daytally.plans.statements import FILLED, IN_TEST, PERIODS, day_text
 from daytally.schemas import DAILY_AGGREGATE_COLUMNS, DAILY_AGGREGATE_FOLDER
 from daytally.session import work_path
-from daytally.sinks.daily import cluster_by_date, date_partition_columns
+from daytally.sinks.daily import cluster_by_date, date_partition_columns, files_side_by_side
 from daytally.sources import tables
 
 # Excluded (department, type) pairs are broadcast up to this many.
 MAX_EXCLUDED_PAIRS = 1_000_000
+# Files that a task keeps open at once; only what goes to further ones is sorted first.
+OPEN_FILES = 64
 
 
 def exclusion_sets(settings: DataFrame) -> DataFrame:
@@ -56,18 +58,21 @@ def write_department_outputs(daily: DataFrame, settings: DataFrame, path: str) -
 
     The daily rows are sent to their day's task *before* the departments are
     attached, so the shuffle moves each row once rather than once per department,
-    and every (department, day) folder gets a single file.  The files hold the
-    name too, as a folder cannot tell an empty name from a missing one.
+    and every (department, day) folder gets a single file.  A task writes to the
+    files of all departments side by side, as sorting the repeated rows by folder
+    would spill them to disk.  The files hold the name too, as a folder cannot
+    tell an empty name from a missing one.
     """
     rows = department_daily(cluster_by_date(daily), settings)
     out = date_partition_columns(rows).withColumn("departmentName", F.col("department"))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("department", "year", "month", "day")
-        .parquet(path)
-    )
+    with files_side_by_side(daily.sparkSession, OPEN_FILES):
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "snappy")
+            .partitionBy("department", "year", "month", "day")
+            .parquet(path)
+        )
 
 
 def read_department_outputs(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,9 @@ advisory partition size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +71,18 @@ def balance_by_date(aggregates: DataFrame) -> DataFrame:
     return aggregates.hint("rebalance", "date")
 
 
+@contextmanager
+def files_side_by_side(spark: SparkSession, open_files: int) -> Iterator[None]:
+    """Let each task of the writes inside keep up to ``open_files`` files open instead of sorting its rows by folder."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, open_files)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_daily_partitioned(
     aggregates: DataFrame,
     path: str,

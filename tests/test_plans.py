@@ -143,6 +143,28 @@ def test_an_empty_department_name_stays_empty(spark, scratch):
     assert got == [("", "EDIT"), ("all", "EDIT"), ("all", "IDLE")]
 
 
+def test_departments_are_written_side_by_side(spark, scratch, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from daytally.plans import departments
+    from daytally.schemas import DAILY_AGGREGATE, TYPE_EXCLUSION
+
+    name, write = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet
+    before, seen = spark.conf.get(name), []
+
+    def parquet(writer, path):
+        seen.append(int(spark.conf.get(name)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    # More folders than files may be open at once.
+    totals = spark.createDataFrame([(f"2024-03-{d:02}", "u", "e", "EDIT", d) for d in range(1, 31)], DAILY_AGGREGATE)
+    settings = spark.createDataFrame([(f"d{i}", None) for i in range(30)], TYPE_EXCLUSION)
+    departments.write_department_outputs(totals.coalesce(1), settings, f"{scratch}/d")
+    assert seen == [departments.OPEN_FILES] and spark.conf.get(name) == before
+    assert departments.read_department_outputs(spark, f"{scratch}/d").distinct().count() == 900
+
+
 def test_user_estimates_stay_within_five_percent(spark, data_root):
     from daytally.operators.reports import approx_daily_active_users
 
