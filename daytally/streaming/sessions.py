@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +61,13 @@ def add_to_sessions(kept: DataFrame, folder: str, batch: int, pause_ms: int = HA
 
     Of the stored sessions only those near the new ones of the same user are merged
     with them, and only days with a session that differs afterwards are written.
+    Both sides of these joins grow with the users, so none is broadcast.
     """
     spark = kept.sparkSession
     new = materialize(spark, sessions_of(kept, pause_ms), "new-sessions")
     stored = read_sessions(spark, folder, batch)
     reach = new.groupBy("userId").agg((F.min("startMs") - pause_ms).alias("_from"), (F.max("endMs") + pause_ms).alias("_until"))
-    near = stored.join(reach, "userId").where("endMs >= _from AND startMs <= _until").select(*SESSION_COLUMNS)
+    near = stored.join(reach.hint("merge"), "userId").where("endMs >= _from AND startMs <= _until").select(*SESSION_COLUMNS)
     merged = merge_stretches(new.unionByName(near), ["userId"], pause_ms, ("records",))
 
     sides = merged.withColumn("_change", F.lit(1)).unionByName(near.withColumn("_change", F.lit(-1)))
@@ -74,7 +76,7 @@ def add_to_sessions(kept: DataFrame, folder: str, batch: int, pause_ms: int = HA
     dates = changes.select("date").distinct()
 
     dated = stored.withColumn("date", utc_date_text("startMs")).join(F.broadcast(dates), "date", "left_semi")
-    stay = dated.join(changes.where("_change = -1"), ["userId", "startMs"], "left_anti")
+    stay = dated.join(changes.where("_change = -1").hint("merge"), ["userId", "startMs"], "left_anti")
     # A row without a user marks each day, also one that has no session left.
     marks = dates.select(*(F.lit(None).cast(kind).alias(name) for name, kind in (field.split() for field in SESSION.split(", "))), "date")
     rows = stay.unionByName(changes.where("_change = 1").drop("_change")).unionByName(marks)
@@ -96,11 +98,13 @@ def start_session_stream(
     """Keep the sessions in ``folder`` up to date with the activities arriving in ``source_folder``.
 
     After every micro-batch :func:`read_sessions` gives the sessions of all activities
-    so far, in whatever order they came.
+    so far, in whatever order they came.  The test periods are joined by user and
+    not broadcast, as that would send all of them through the driver with every batch.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        add_to_sessions(keep_activities(batch, periods, excluded_types), folder, batch_id, pause_ms)
+        add_to_sessions(batch, folder, batch_id, pause_ms)
 
     source = read_activity_stream(spark, source_folder, max_files_per_trigger)
-    return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add).trigger(availableNow=True).start()
+    kept = keep_activities(source, replace(periods.stored(spark), broadcast=False), excluded_types)
+    return kept.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add).trigger(availableNow=True).start()

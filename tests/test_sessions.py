@@ -49,3 +49,24 @@ def test_stream_restarts_where_it_stopped(spark, scratch):
         run_to_completion(sessions.start_session_stream(spark, source, periods(spark, []), folder, checkpoint, excluded_types=["IDLE"]))
     want = sessions.sessions_of(activities(spark, rows(*sum(batches, []))))
     assert sorted_rows(sessions.read_sessions(spark, folder)) == sorted_rows(want)
+
+
+def test_sessions_of_users_are_not_broadcast(spark, scratch, monkeypatch):
+    plans, write = [], sessions.materialize
+
+    def noted(session, rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(session, rows, name)
+
+    monkeypatch.setattr(sessions, "materialize", noted)
+    for i, batch in enumerate(made_up_batches()[:2]):
+        sessions.add_to_sessions(activities(spark, rows(*batch)), os.path.join(scratch, "sessions"), i)
+    assert "SortMergeJoin" in plans[-1] and not any("Broadcast" in plan for plan in plans)
+
+
+def test_test_periods_are_left_out_of_sessions(spark, scratch):
+    source, folder, checkpoint = (os.path.join(scratch, name) for name in ("in", "sessions", "checkpoint"))
+    activities(spark, rows(("u", 0, 10), ("u", 2000, 2010), ("v", 0, 10))).write.parquet(source)
+    table = periods(spark, [("u", "e", "1970-01-01", "1970-01-01")])
+    run_to_completion(sessions.start_session_stream(spark, source, table, folder, checkpoint))
+    assert sorted_rows(sessions.read_sessions(spark, folder)) == [("u", 2000 * MINUTE, 2010 * MINUTE, 1), ("v", 0, 10 * MINUTE, 1)]
